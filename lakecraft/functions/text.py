@@ -36,5 +36,5 @@ def ascii_tokens(col: Column) -> Column:
 
 def first_ascii_word(col: Column) -> Column:
     """First maximal run of non-ASCII-whitespace characters, NULL if none."""
-    word = F.regexp_extract(col, F.lit(f"({_ASCII_TOKEN_PATTERN})"), 1)
+    word = F.regexp_extract(col, f"({_ASCII_TOKEN_PATTERN})", 1)
     return F.when(word != "", word)
