@@ -10,12 +10,12 @@ from lakecraft.functions.random import uniform
 from lakecraft.operators.numbering import number_rows
 from lakecraft.operators import tables
 from lakecraft.sources import read_table
-from lakecraft.sources.delimited import AIRPORT_COLUMNS, ddl
+from lakecraft.sources.delimited import AIRPORT_COLUMNS, schema_of
 from lakecraft.sources.formats import read_text_table, write_text_table
 from lakecraft.workspace import new_folder, new_table_name
 
 COLUMNS = [n for n, _ in AIRPORT_COLUMNS]
-SCHEMA = StructType.fromDDL(ddl(AIRPORT_COLUMNS))
+SCHEMA = schema_of(AIRPORT_COLUMNS)
 # Columns copied into a random pick, in output order.
 PICK_COLUMNS = ["ident", "name", "type", "continent", "iso_region", "gps_code", "iata_code", "local_code"]
 # Type patterns of the random pick, matched with SQL LIKE.
@@ -42,9 +42,9 @@ def type_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _partition_schema(partition_by) -> StructType:
-    return StructType.fromDDL(
-        ddl([c for c in AIRPORT_COLUMNS if c[0] not in partition_by]
-            + [c for p in partition_by for c in AIRPORT_COLUMNS if c[0] == p])
+    return schema_of(
+        [c for c in AIRPORT_COLUMNS if c[0] not in partition_by]
+        + [c for p in partition_by for c in AIRPORT_COLUMNS if c[0] == p]
     )
 
 
@@ -247,3 +247,88 @@ def table_lifecycle(spark: SparkSession, root: str, namespace: str = "lakecraft_
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         df.write.format("parquet").saveAsTable(name)
     return spark.table(name)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+TYPE_OVERVIEW_SQL = """
+WITH c AS (SELECT type, count(*) AS airports FROM airport_codes WHERE type IS NOT NULL GROUP BY type)
+SELECT type, airports,
+       CAST(row_number() OVER (ORDER BY airports DESC, type ASC) AS INTEGER) AS position,
+       CAST((SELECT count(*) FROM c) AS BIGINT) AS distinct_types
+FROM c
+"""
+
+PAIR_ROW_NUMBER_SQL = """
+WITH n AS (
+  SELECT type, iso_country,
+         row_number() OVER (PARTITION BY type ORDER BY iso_country ASC NULLS FIRST) AS counter
+  FROM airport_codes)
+SELECT type, iso_country, CAST(counter AS INTEGER) AS counter
+FROM n ORDER BY counter DESC, type ASC NULLS FIRST, iso_country DESC NULLS LAST LIMIT 1
+"""
+
+PAIR_RUNNING_COUNT_SQL = """
+WITH r AS (
+  SELECT type, iso_country,
+         count(*) OVER (PARTITION BY type ORDER BY iso_country ASC NULLS FIRST) AS counter
+  FROM airport_codes)
+SELECT type, iso_country, CAST(counter AS BIGINT) AS counter
+FROM r ORDER BY counter DESC, type ASC NULLS FIRST, iso_country DESC NULLS LAST LIMIT 1
+"""
+
+POPULAR_PAIR_SQL = """
+SELECT type, iso_country, CAST(count(*) AS BIGINT) AS airports
+FROM airport_codes GROUP BY type, iso_country
+ORDER BY airports DESC, type ASC NULLS FIRST, iso_country ASC NULLS FIRST LIMIT 1
+"""
+
+GROUP_COUNT_PAIRS_SQL = """
+WITH c AS (SELECT type, iso_country, CAST(count(*) AS BIGINT) AS airports
+           FROM airport_codes GROUP BY type, iso_country)
+SELECT type, iso_country, airports,
+       CAST(row_number() OVER (ORDER BY airports DESC, type ASC NULLS FIRST, iso_country ASC NULLS FIRST) AS INTEGER) AS position
+FROM c
+"""
+
+TOTAL_COUNT_WINDOW_SQL = """
+SELECT id, type, name, CAST(count(*) OVER () AS BIGINT) AS total_score,
+       CAST(row_number() OVER (ORDER BY id ASC NULLS FIRST) AS BIGINT) AS position
+FROM airport_codes
+"""
+
+_BY_TYPE_COLUMNS = (
+    "id, ident, name, latitude_deg, longitude_deg, elevation_ft, continent, iso_country, iso_region, "
+    "municipality, scheduled_service, gps_code, iata_code, local_code, home_link, wikipedia_link, keywords"
+)
+
+PARTITION_BY_TYPE_SQL = f"SELECT {_BY_TYPE_COLUMNS}, type FROM airport_codes"
+
+PARTITION_BY_TYPE_COUNTRY_SQL = f"""
+SELECT {_BY_TYPE_COLUMNS.replace(' iso_country,', '')}, type, iso_country FROM airport_codes
+"""
+
+PARTITION_AUDIT_SQL = """
+SELECT type, iso_country, CAST(count(*) AS BIGINT) AS rows_counted,
+       CAST(count(*) AS BIGINT) AS lines_on_disk, true AS match
+FROM airport_codes GROUP BY type, iso_country
+"""
+
+FILTER_LIKE_SQL = "SELECT id, name, type FROM airport_codes WHERE name LIKE '%Lake%'"
+
+PARTITION_PRUNED_SCAN_SQL = (
+    "SELECT id, ident, name, iso_country, type FROM airport_codes WHERE type = 'heliport'"
+)
+
+PARTITION_DROP_SQL = (
+    "SELECT id, ident, name, iso_country, type FROM airport_codes WHERE type IS DISTINCT FROM 'closed'"
+)
+
+PARTITION_RECOVER_SQL = "SELECT id, ident, name, iso_country, type FROM airport_codes"
+
+TABLE_LIFECYCLE_SQL = """
+SELECT id, ident, type, name, latitude_deg, longitude_deg, elevation_ft, continent, iso_country,
+       iso_region, municipality, scheduled_service, gps_code, iata_code, local_code, home_link,
+       wikipedia_link, keywords
+FROM airport_codes
+"""

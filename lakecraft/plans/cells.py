@@ -110,3 +110,60 @@ def put_from_profiles(spark: SparkSession, root: str) -> DataFrame:
     table = new_folder(spark, "cells_from_profiles")
     cells.write.mode("append").parquet(table)
     return spark.read.parquet(table)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_NEWEST = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) AS rn
+  FROM cell_puts WHERE family IN ('name', 'age', 'contact'))
+WHERE rn = 1
+"""
+
+SCAN_LATEST_SQL = f"""
+SELECT row_key, family, qualifier, ts, value,
+       CAST(row_number() OVER (ORDER BY row_key, family, qualifier) AS BIGINT) AS position
+FROM ({_NEWEST})
+"""
+
+STREAM_LATEST_SQL = f"SELECT row_key, family, qualifier, ts, value FROM ({_NEWEST})"
+
+GET_VERSIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, seq DESC) AS INTEGER) AS version,
+       row_key, family, qualifier, ts, seq, value
+FROM (SELECT * FROM cell_puts WHERE row_key = '1000' AND family = 'name' AND qualifier = ''
+      ORDER BY ts DESC, seq DESC LIMIT 3)
+"""
+
+RETAIN_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, ts, seq, value, CAST(version AS INTEGER) AS version FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) AS version
+  FROM cell_puts WHERE family IN ('name', 'age', 'contact'))
+WHERE version <= CASE family WHEN 'name' THEN 4 ELSE 1 END
+"""
+
+TO_ROWS_SQL = f"""
+SELECT row_key,
+       max(CASE WHEN family = 'name' AND qualifier = '' THEN value END) AS name,
+       max(CASE WHEN family = 'age' AND qualifier = '' THEN value END) AS age,
+       max(CASE WHEN family = 'contact' AND qualifier = 'email' THEN value END) AS email,
+       max(CASE WHEN family = 'contact' AND qualifier = 'phone' THEN value END) AS phone,
+       max(CASE WHEN family = 'contact' AND qualifier = 'bio' THEN value END) AS bio
+FROM ({_NEWEST}) GROUP BY row_key
+"""
+
+ROW_HISTORY_SQL = """
+SELECT row_key, family, qualifier, ts, seq, value,
+       CAST(row_number() OVER (ORDER BY family, qualifier, ts DESC, seq DESC) AS BIGINT) AS position
+FROM cell_puts WHERE row_key = '1000' AND family IN ('name', 'age', 'contact')
+"""
+
+PUT_FROM_PROFILES_SQL = """
+SELECT CAST(id AS VARCHAR) AS row_key, 'name' AS family, '' AS qualifier,
+       CAST(floor(epoch_us(ts) / 1000) AS BIGINT) AS ts, seq, name AS value
+FROM profile_writes WHERE name IS NOT NULL
+UNION ALL
+SELECT CAST(id AS VARCHAR), 'age', '', CAST(floor(epoch_us(ts) / 1000) AS BIGINT), seq, CAST(age AS VARCHAR)
+FROM profile_writes WHERE age IS NOT NULL
+"""

@@ -181,3 +181,71 @@ def top_artists_by_year(spark: SparkSession, root: str) -> DataFrame:
 def year_slice(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     """Rows dated in one calendar year, selected by a pushed-down date range."""
     return charts(spark, root).where(in_year("date", year)).withColumn("year", F.lit(year))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_BUSIEST_REGION = """(SELECT region FROM chart_rows WHERE region IS NOT NULL
+                  GROUP BY region ORDER BY count(*) DESC, region ASC LIMIT 1)"""
+
+REGION_ORC_LOAD_SQL = f"SELECT * FROM chart_rows WHERE region = {_BUSIEST_REGION}"
+
+YEAR_RANKING_SQL = f"""
+SELECT artist, title, rank, streams, trend, date,
+       CAST(row_number() OVER (ORDER BY streams DESC NULLS LAST, date ASC, chart ASC, rank ASC,
+                                        title ASC, artist ASC, trend ASC NULLS FIRST) AS BIGINT) AS position
+FROM chart_rows
+WHERE region = {_BUSIEST_REGION} AND date >= DATE '2020-01-01' AND date < DATE '2021-01-01'
+"""
+
+YEAR_LEADERS_BY_TREND_SQL = f"""
+WITH base AS (
+  SELECT *, year(date) AS y FROM chart_rows
+  WHERE region = {_BUSIEST_REGION} AND trend IS NOT NULL AND streams IS NOT NULL
+    AND year(date) IN (2020, 2021)),
+lead AS (
+  SELECT y, trend, date, artist, title, streams,
+         row_number() OVER (PARTITION BY y, trend
+                            ORDER BY streams DESC, date ASC, rank ASC, title ASC, artist ASC) AS rn
+  FROM base)
+SELECT a.trend, a.date AS date_a, a.artist AS artist_a, a.title AS title_a, a.streams AS streams_a,
+       b.date AS date_b, b.artist AS artist_b, b.title AS title_b, b.streams AS streams_b
+FROM lead a JOIN lead b ON a.trend = b.trend
+WHERE a.y = 2020 AND b.y = 2021 AND a.rn = 1 AND b.rn = 1
+"""
+
+TREND_JOIN_SQL = f"""
+WITH base AS (
+  SELECT * FROM chart_rows
+  WHERE region = {_BUSIEST_REGION} AND chart = 'top200' AND trend IS NOT NULL)
+SELECT a.trend,
+       a.date AS date_a, a.artist AS artist_a, a.title AS title_a, a.rank AS rank_a, a.streams AS streams_a,
+       b.date AS date_b, b.artist AS artist_b, b.title AS title_b, b.rank AS rank_b, b.streams AS streams_b
+FROM base a JOIN base b ON a.trend = b.trend
+WHERE a.date >= DATE '2020-01-01' AND a.date < DATE '2021-01-01'
+  AND b.date >= DATE '2021-01-01' AND b.date < DATE '2022-01-01'
+"""
+
+YEAR_TOP_K_SQL = """
+WITH r AS (
+  SELECT region, CAST(year(date) AS INTEGER) AS year, date, artist, title, rank, streams,
+         CAST(row_number() OVER (PARTITION BY region, year(date)
+              ORDER BY streams DESC, date ASC, chart ASC, rank ASC, title ASC, artist ASC) AS INTEGER) AS position
+  FROM chart_rows WHERE streams IS NOT NULL)
+SELECT region, year, position, date, artist, title, rank, streams FROM r WHERE position <= 10
+"""
+
+TOP_ARTISTS_BY_YEAR_SQL = """
+WITH d AS (SELECT DISTINCT * FROM chart_rows WHERE streams IS NOT NULL),
+t AS (SELECT region, CAST(year(date) AS INTEGER) AS year, artist,
+             CAST(sum(streams) AS BIGINT) AS total_streams, CAST(count(*) AS BIGINT) AS entries
+      FROM d GROUP BY region, year(date), artist)
+SELECT region, year, artist, total_streams, entries,
+       CAST(row_number() OVER (PARTITION BY region, year ORDER BY total_streams DESC, artist ASC) AS INTEGER) AS position
+FROM t
+"""
+
+YEAR_SLICE_SQL = """
+SELECT *, CAST(2021 AS INTEGER) AS year FROM chart_rows
+WHERE date >= DATE '2021-01-01' AND date < DATE '2022-01-01'
+"""

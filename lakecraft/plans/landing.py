@@ -37,7 +37,8 @@ KINDS: Mapping[str, tuple[Columns, str, bool]] = {
     "/landing/pairs/": (PAIR_COLUMNS, "|", False),
 }
 # Command printing the sum of the first two tab-separated fields (\N counts as 0).
-SUM_COMMAND = "awk -F'\\t' '{print $1 + $2}'"
+# printf keeps large sums out of exponent notation; "+ 0" turns -0 into 0.
+SUM_COMMAND = "awk -F'\\t' '{printf \"%.0f\\n\", $1 + $2 + 0}'"
 
 
 def load_delimited(

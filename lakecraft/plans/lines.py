@@ -117,3 +117,29 @@ def scan_raw_lines(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     folder = new_folder(spark, "raw_lines")
     land_lines(input_lines(spark, root), folder)
     return preview(spark, folder, n)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+# Python's whitespace set (Unicode White_Space plus U+001C..U+001F) as an RE2 class.
+_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+STRIP_LETTERS_SQL = f"""
+SELECT src, line_no,
+       regexp_replace(regexp_replace(line, '\\p{{L}}+', '', 'g'), '^{_WS}+|{_WS}+$', '', 'g') AS line
+FROM input_lines
+"""
+
+SPLIT_TOKENS_SQL = r"""
+SELECT src, line_no, CAST(token_no AS INTEGER) AS token_no, token FROM (
+  SELECT src, line_no, unnest(toks) AS token, unnest(generate_series(1, len(toks))) AS token_no
+  FROM (SELECT src, line_no, regexp_extract_all(line, '[^ \t\n\x{0B}\f\r]+') AS toks FROM input_lines)
+  WHERE len(toks) > 0)
+"""
+
+SCAN_RAW_LINES_SQL = r"""
+SELECT src, line_no, regexp_replace(line, '\r$', '') AS line FROM (
+  SELECT src, CAST(row_number() OVER (PARTITION BY src ORDER BY line_no) AS BIGINT) AS line_no, line
+  FROM input_lines)
+WHERE line_no <= 10
+"""

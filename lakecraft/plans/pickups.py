@@ -6,22 +6,19 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakecraft.functions.random import uniform, uniform_int
 from lakecraft.operators import tables
 from lakecraft.operators.numbering import number_rows
 from lakecraft.sources import formats, read_table
-from lakecraft.sources.delimited import PICKUP_COLUMNS, ddl
+from lakecraft.sources.delimited import PICKUP_COLUMNS, schema_of
 from lakecraft.sources.files import data_file_paths, total_bytes
 from lakecraft.workspace import new_folder
 
 COLUMNS = ["dispatching_base_num", "pickup_date", "affiliated_base_num", "locationid", "landed_at", "src_file"]
-SCHEMA = StructType.fromDDL(
-    "dispatching_base_num STRING, pickup_date TIMESTAMP_NTZ, affiliated_base_num STRING, "
-    "locationid INT, landed_at TIMESTAMP_NTZ, src_file STRING"
-)
-REFERENCE_SCHEMA = StructType.fromDDL(ddl(PICKUP_COLUMNS))
+TABLE_COLUMNS = [*PICKUP_COLUMNS, ("landed_at", "timestamp_ntz"), ("src_file", "string")]
+SCHEMA = schema_of(TABLE_COLUMNS)
+REFERENCE_SCHEMA = schema_of(PICKUP_COLUMNS)
 REFERENCE_COLUMNS = [n for n, _ in PICKUP_COLUMNS]
 # Branches of the random router: a drawn 1 goes to task_2, a 2 to task_3.
 ROUTES = {1: "task_2", 2: "task_3"}
@@ -91,7 +88,7 @@ def route_random(spark: SparkSession, root: str, choices=(1, 2, 3), seed: int =
     """Route every pickup to a branch and write the rows partitioned by route."""
     out = new_folder(spark, "pickups_routed")
     tables.write_partitioned(routed(pickups(spark, root), list(choices), seed), out, ["route"], COLUMNS + ["route"])
-    return tables.read_partitioned(spark, out, StructType([*SCHEMA.fields, StructType.fromDDL("route STRING").fields[0]]))
+    return tables.read_partitioned(spark, out, schema_of([*TABLE_COLUMNS, ("route", "string")]))
 
 
 def format_text(spark: SparkSession, root: str) -> DataFrame:
@@ -209,3 +206,36 @@ def format_benchmark(spark: SparkSession, root: str, variants=VARIANTS) -> DataF
     summary = f"{base}/_summary"
     result.coalesce(1).write.mode("overwrite").parquet(summary)
     return spark.read.parquet(summary)
+
+
+# Command that normalizes dispatch base codes: trailing spaces removed, upper case.
+NORMALIZE_BASE_COMMAND = "awk -F'\\t' -v OFS='\\t' '{sub(/ +$/, \"\", $1); print toupper($1), $2}'"
+
+
+def script_transform_command(spark: SparkSession, root: str, command: str = NORMALIZE_BASE_COMMAND) -> DataFrame:
+    """Pipe base code and zone of every pickup through a shell command, read typed rows back."""
+    from lakecraft.operators.transform import transform
+
+    df = pickups(spark, root)
+    return transform(df, ["dispatching_base_num", "locationid"], command, "dispatching_base_num STRING, locationid INT")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+COUNTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS count_rows, CAST(count(locationid) AS BIGINT) AS count_locationid,
+       CAST(count(DISTINCT dispatching_base_num) AS BIGINT) AS count_distinct_bases
+FROM pickups
+"""
+
+BASE_FREQUENCY_SQL = """
+WITH c AS (SELECT dispatching_base_num, CAST(count(*) AS BIGINT) AS pickups FROM pickups GROUP BY 1)
+SELECT dispatching_base_num, pickups,
+       CAST(row_number() OVER (ORDER BY pickups DESC, dispatching_base_num ASC) AS INTEGER) AS position
+FROM c
+"""
+
+# Every storage round trip returns the table unchanged.
+ROUND_TRIP_SQL = """
+SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid, landed_at, src_file FROM pickups
+"""

@@ -44,3 +44,18 @@ def lookup_filter(
 ) -> DataFrame:
     """Current rows of the listed ids whose current age equals ``age``."""
     return lookup_keys(spark, root, keys).where(F.col("age") == age)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+SNAPSHOT_SQL = """
+SELECT id, name, age, ts, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) AS rn FROM profile_writes)
+WHERE rn = 1
+"""
+
+_KEY_LIST = ", ".join(str(k) for k in DEFAULT_KEYS)
+
+LOOKUP_KEYS_SQL = f"SELECT * FROM ({SNAPSHOT_SQL}) WHERE id IN ({_KEY_LIST})"
+
+LOOKUP_FILTER_SQL = f"SELECT * FROM ({SNAPSHOT_SQL}) WHERE id IN ({_KEY_LIST}) AND age = 35"

@@ -62,3 +62,10 @@ def cells_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     rejected.awaitTermination()
     state = current_state(spark, f"{base}/sink", cells_plan.CELL, ["ts", "value"])
     return state.select(*cells_plan.CELL, "ts", "value")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+BASE_COUNTS_SQL = """
+SELECT dispatching_base_num, CAST(count(*) AS BIGINT) AS pickups FROM pickups GROUP BY 1
+"""

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakecraft.sources.lines import strip_cr
 
@@ -59,6 +60,26 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+_TYPES = {
+    "string": T.StringType,
+    "bigint": T.LongType,
+    "int": T.IntegerType,
+    "smallint": T.ShortType,
+    "tinyint": T.ByteType,
+    "double": T.DoubleType,
+    "float": T.FloatType,
+    "date": T.DateType,
+    "timestamp": T.TimestampType,
+    "timestamp_ntz": T.TimestampNTZType,
+    "boolean": T.BooleanType,
+}
+
+
+def schema_of(columns: Columns) -> T.StructType:
+    """A StructType for (name, type) pairs; needs no running session."""
+    return T.StructType([T.StructField(n, _TYPES[t.lower()]()) for n, t in columns])
+
+
 def ddl(columns: Columns) -> str:
     """The schema as a DDL string, e.g. ``id BIGINT, name STRING``."""
     return ", ".join(f"`{n}` {t.upper()}" for n, t in columns)
