@@ -222,13 +222,17 @@ def _type_table(spark: SparkSession, root: str) -> tuple[str, str]:
     return name, path
 
 
-def partition_pruned_scan(spark: SparkSession, root: str, type_value: str = "heliport") -> DataFrame:
-    """Rows of one type, read from its partition directory only."""
-    path = write_by(spark, root, ("type",))
+def read_type(spark: SparkSession, path: str, type_value: str) -> DataFrame:
+    """Rows of one type from a type-partitioned folder; other directories are never opened."""
     df = tables.read_partitioned(spark, path, _partition_schema(("type",)))
     return df.where(F.col("type") == type_value).select("id", "ident", "name", "iso_country", "type")
 
 
+def partition_pruned_scan(spark: SparkSession, root: str, type_value: str = "heliport") -> DataFrame:
+    """Rows of one type, read from its partition directory only."""
+    return read_type(spark, write_by(spark, root, ("type",)), type_value)
+
+
 def partition_drop(spark: SparkSession, root: str) -> DataFrame:
     """Drop partition type=closed, then the absent type=spaceport, and read the rest."""
     name, _ = _type_table(spark, root)

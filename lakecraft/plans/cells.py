@@ -59,11 +59,12 @@ def get_versions(
     family: str = "name",
     qualifier: str = "",
     n: int = 3,
+    retention: dict[str, int] = RETENTION,
 ) -> DataFrame:
     """Up to ``n`` newest versions of one cell, capped by the family's retention."""
     if family not in FAMILIES:
         raise ValueError(f"undeclared family {family}")
-    k = min(n, RETENTION[family])
+    k = min(n, retention.get(family, 1))
     cell = puts(spark, root).where(
         (F.col("row_key") == row_key) & (F.col("family") == family) & (F.col("qualifier") == qualifier)
     )

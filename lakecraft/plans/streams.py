@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakecraft.plans import cells as cells_plan
 from lakecraft.plans import pickups as pickups_plan
@@ -16,13 +17,18 @@ from lakecraft.workspace import new_folder
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """The Parquet table ``name`` under ``root`` read as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(root)
-    )
+    """The Parquet table ``name`` under ``root`` read as a stream, one file per micro-batch.
+
+    The table may be a folder of part files or a single file; a stream
+    source must be a folder, so a single file is selected inside ``root``
+    with a file-name filter.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def _schema(spark: SparkSession, root: str, name: str):
@@ -35,23 +41,26 @@ def pickups_stream_base_counts(spark: SparkSession, root: str) -> DataFrame:
     stream = table_stream(spark, root, "pickups", pickups_plan.SCHEMA)
     q = start_counts(stream, ["dispatching_base_num"], f"{base}/sink", f"{base}/checkpoint", name="pickups")
     q.awaitTermination()
-    return current_state(spark, f"{base}/sink", ["dispatching_base_num"], ["pickups"])
+    empty = StructType([pickups_plan.SCHEMA["dispatching_base_num"], StructField("pickups", LongType())])
+    return current_state(spark, f"{base}/sink", ["dispatching_base_num"], ["pickups"], empty)
 
 
 def profiles_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Newest profile row per id kept as streaming state; equals the batch snapshot."""
     base = new_folder(spark, "stream_profiles")
-    stream = table_stream(spark, root, "profile_writes", _schema(spark, root, "profile_writes"))
+    schema = _schema(spark, root, "profile_writes")
+    stream = table_stream(spark, root, "profile_writes", schema)
     values = ["name", "age", "ts", "seq"]
     q = start_latest(stream, ["id"], ["ts", "seq"], values, f"{base}/sink", f"{base}/checkpoint")
     q.awaitTermination()
-    return current_state(spark, f"{base}/sink", ["id"], values)
+    return current_state(spark, f"{base}/sink", ["id"], values, schema)
 
 
 def cells_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Newest value per cell kept as streaming state; undeclared families quarantined."""
     base = new_folder(spark, "stream_cells")
-    stream = table_stream(spark, root, "cell_puts", _schema(spark, root, "cell_puts"))
+    schema = _schema(spark, root, "cell_puts")
+    stream = table_stream(spark, root, "cell_puts", schema)
     declared = F.col("family").isin(*cells_plan.FAMILIES)
     rejected = start_quarantine(stream.where(~declared), f"{base}/quarantine", f"{base}/checkpoint_quarantine")
     q = start_latest(
@@ -60,7 +69,7 @@ def cells_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     rejected.awaitTermination()
-    state = current_state(spark, f"{base}/sink", cells_plan.CELL, ["ts", "value"])
+    state = current_state(spark, f"{base}/sink", cells_plan.CELL, ["ts", "value"], schema)
     return state.select(*cells_plan.CELL, "ts", "value")
 
 

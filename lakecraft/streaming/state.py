@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 
 def _run(updates: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -50,9 +52,20 @@ def start_counts(stream: DataFrame, key: Sequence[str], sink: str, checkpoint: s
     return _run(updates, sink, checkpoint, available_now)
 
 
-def current_state(spark: SparkSession, sink: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest emitted row per key across all committed batches."""
-    changes = spark.read.parquet(sink)
+def current_state(
+    spark: SparkSession, sink: str, key: Sequence[str], values: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """The newest emitted row per key across all committed batches.
+
+    ``schema`` (key and value columns) is used when no batch has been
+    committed yet, so an empty stream gives an empty result.
+    """
+    try:
+        changes = spark.read.parquet(sink)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).select(*key, *values)
     winner = F.max_by(F.struct(*values), F.col("batch_id"))
     return changes.groupBy(*key).agg(winner.alias("_w")).select(*key, *[F.col(f"_w.{v}").alias(v) for v in values])
 
