@@ -8,6 +8,11 @@ row lands in one row of the grid and is copied to its b cells, a right row
 lands in one column and is copied to its a cells, so every pair meets in
 exactly one cell and each cell emits about ``pairs_per_task`` rows. The
 per-key sizes come from a two-sided aggregate, one row per key.
+
+Both sides are hash partitioned on (key, cell) into as many partitions as
+there are cells in total. The inputs are small next to the output, so
+adaptive execution would otherwise coalesce them into a few partitions and
+run the whole expansion on a few cores.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ def spread_join(
     right: DataFrame,
     keys: Sequence[str],
     pairs_per_task: int = 2_000_000,
+    max_partitions: int = 100_000,
 ) -> DataFrame:
     """Inner join on ``keys`` (non-NULL), with hot keys split over a task grid.
 
@@ -54,5 +60,8 @@ def spread_join(
         .withColumn("_ls", F.explode(F.sequence(F.lit(0), F.col("_a") - 1)))
         .drop("_a", "_b")
     )
-    joined = l2.join(r2, [*keys, "_ls", "_rs"])
+    cells_total = grid.agg(F.sum(F.col("_a") * F.col("_b")).alias("n")).first()["n"] or 1
+    parts = int(min(max(cells_total, 1), max_partitions))
+    on = [*keys, "_ls", "_rs"]
+    joined = l2.repartition(parts, *on).join(r2.repartition(parts, *on), on)
     return joined.select(*keys, *lcols, *rcols)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakecraft.functions.random import uniform
 from lakecraft.operators.numbering import number_rows
+from lakecraft.operators.sampling import pick_per_pattern, with_position
 from lakecraft.operators import tables
 from lakecraft.sources import read_table
 from lakecraft.sources.delimited import AIRPORT_COLUMNS, schema_of
@@ -166,37 +166,19 @@ def total_count_window(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("id", "type", "name", "total_score", "position")
 
 
-def random_picks(df: DataFrame, column: str, patterns, copy: list[str], seed: int) -> DataFrame:
-    """One uniformly drawn row per LIKE pattern on ``column``, in one scan.
-
-    A row may serve several patterns. Identical rows are grouped first and
-    weighted by their count (Efraimidis-Spirakis keys ``u ** (1/m)``), so
-    each physical row is equally likely; draws are keyed on content and seed,
-    so the picks do not depend on partitioning.
-    """
-    pats = F.array(*[F.lit(p) for p in patterns])
-    matched = df.select(
-        *df.columns,
-        F.explode(F.filter(pats, lambda p: F.like(F.col(column), p))).alias("pattern"),
-    )
-    copies = matched.groupBy("pattern", *df.columns).agg(F.count(F.lit(1)).alias("_m"))
-    key = F.pow(uniform(seed, "pattern", *df.columns), F.lit(1.0) / F.col("_m"))
-    picked = copies.groupBy("pattern").agg(
-        F.max_by(F.struct(*copy), key).alias("_pick")
-    )
-    return picked.select("pattern", *[F.col(f"_pick.{c}").alias(c) for c in copy])
+def _kind_picks(spark: SparkSession, root: str, seed: int) -> DataFrame:
+    return pick_per_pattern(with_position(airports(spark, root)), "type", KIND_PATTERNS, PICK_COLUMNS, seed)
 
 
 def random_by_kind(spark: SparkSession, root: str, seed: int = 20240601) -> DataFrame:
     """One random airport per type pattern, kept fixed for the session."""
-    picks = random_picks(airports(spark, root), "type", KIND_PATTERNS, PICK_COLUMNS, seed)
-    return tables.materialize(picks)
+    return tables.materialize(_kind_picks(spark, root, seed))
 
 
 def materialize_session(spark: SparkSession, root: str, seed: int = 20240601) -> DataFrame:
     """Store the random picks under a session name and read them from it."""
     name = new_table_name("airport_picks")
-    tables.materialize(random_picks(airports(spark, root), "type", KIND_PATTERNS, PICK_COLUMNS, seed), name)
+    tables.materialize(_kind_picks(spark, root, seed), name)
     return spark.table(name)
 
 

@@ -7,9 +7,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecraft.functions.random import uniform, uniform_int
 from lakecraft.operators import tables
 from lakecraft.operators.numbering import number_rows
+from lakecraft.operators.sampling import POSITION, draw_choice, sample_n, with_position
 from lakecraft.sources import formats, read_table
 from lakecraft.sources.delimited import PICKUP_COLUMNS, schema_of
 from lakecraft.sources.files import data_file_paths, total_bytes
@@ -58,26 +58,13 @@ def distinct_bases_approx(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 
 def sample_random(spark: SparkSession, root: str, n: int = 1000, seed: int = 7) -> DataFrame:
-    """``n`` rows drawn uniformly, reproducibly for a seed on any partitioning.
+    """``n`` pickups drawn uniformly without replacement, reproducibly for a seed."""
+    return sample_n(with_position(pickups(spark, root)), n, seed)
 
-    Each row gets a uniform key hashed from the seed and its content and the
-    ``n`` smallest keys win: a map-side top-n (TakeOrderedAndProject), with
-    no shuffle of the table. Exact copies share a key and so are drawn
-    together.
-    """
-    df = pickups(spark, root)
-    key = uniform(seed, *df.columns)
-    return df.orderBy(key, *[F.asc_nulls_first(c) for c in df.columns]).limit(n)
 
-
-def routed(df: DataFrame, choices, seed: int) -> DataFrame:
-    """Add ``route``: one uniform draw from ``choices`` per row, keyed on content."""
-    if not choices:
-        raise ValueError("choices must not be empty")
-    pick = F.element_at(
-        F.array(*[F.lit(int(c)) for c in choices]),
-        uniform_int(seed, 1, len(choices), *df.columns),
-    )
+def routed(df: DataFrame, choices, seed: int, keys=POSITION) -> DataFrame:
+    """Add ``route``: one uniform draw from ``choices`` per row; 1 -> task_2, 2 -> task_3."""
+    pick = draw_choice(list(choices), seed, keys)
     route = F.lit(None).cast("string")
     for value, name in sorted(ROUTES.items(), reverse=True):
         route = F.when(pick == value, F.lit(name)).otherwise(route)
@@ -87,7 +74,8 @@ def routed(df: DataFrame, choices, seed: int) -> DataFrame:
 def route_random(spark: SparkSession, root: str, choices=(1, 2, 3), seed: int = 11) -> DataFrame:
     """Route every pickup to a branch and write the rows partitioned by route."""
     out = new_folder(spark, "pickups_routed")
-    tables.write_partitioned(routed(pickups(spark, root), list(choices), seed), out, ["route"], COLUMNS + ["route"])
+    rows = routed(with_position(pickups(spark, root)), list(choices), seed)
+    tables.write_partitioned(rows.drop(*POSITION), out, ["route"], COLUMNS + ["route"])
     return tables.read_partitioned(spark, out, schema_of([*TABLE_COLUMNS, ("route", "string")]))
 
 

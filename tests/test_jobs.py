@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from lakecraft.operators.sampling import POSITION, pick_per_pattern, with_position
 from lakecraft.plans import airports, charts, landing, lines, pickups
 from lakecraft.sources.delimited import AIRPORT_COLUMNS
 from tests.conftest import write_tables
@@ -43,13 +44,14 @@ def test_null_countries_sort_first_and_ties_go_to_smallest_type(spark, scratch):
 def test_random_picks_are_real_and_stable(spark, scratch):
     pairs = [("small_airport", "US")] * 5 + [("medium_airport", "CA")] * 2 + [("heliport", "US")]
     df = _airports(spark, pairs)
-    picks = airports.random_picks(df, "type", airports.KIND_PATTERNS, airports.PICK_COLUMNS, seed=3)
-    again = airports.random_picks(df.repartition(4), "type", airports.KIND_PATTERNS, airports.PICK_COLUMNS, seed=3)
+    keys = ["id"]
+    picks = pick_per_pattern(df, "type", airports.KIND_PATTERNS, airports.PICK_COLUMNS, 3, keys)
+    again = pick_per_pattern(df.repartition(4), "type", airports.KIND_PATTERNS, airports.PICK_COLUMNS, 3, keys)
     got = {r.pattern: r for r in picks.collect()}
     assert set(got) == {"%small%", "%medium%"}
     assert got["%small%"].type == "small_airport" and got["%medium%"].type == "medium_airport"
     assert sorted(picks.collect()) == sorted(again.collect())
-    seen = {airports.random_picks(df, "type", ["%small%"], ["ident"], seed=s).first().ident for s in range(40)}
+    seen = {pick_per_pattern(df, "type", ["%small%"], ["ident"], s, keys).first().ident for s in range(40)}
     assert len(seen) >= 4
 
 
@@ -61,11 +63,16 @@ def test_sample_and_route_laws(spark, scratch):
     s1 = pickups.sample_random(spark, root, n=50, seed=1).collect()
     assert len(s1) == 50 and not (Counter(s1) - Counter(df.collect()))
     assert pickups.sample_random(spark, root, n=1000, seed=1).count() == 320
-    routed = pickups.routed(df.repartition(3), [1, 2, 3], seed=5).collect()
+    scan = with_position(spark.read.parquet(f"{root}/pickups.parquet"))
+    routed = pickups.routed(scan.repartition(3), [1, 2, 3], seed=5).drop(*POSITION).collect()
     assert Counter(r[:-1] for r in routed) == Counter(tuple(r) for r in df.collect())
     assert {r.route for r in routed} == {"task_2", "task_3", None}
-    assert {r.route for r in pickups.routed(df, [3, 3, 9], seed=5).collect()} == {None}
-    assert sorted(routed, key=str) == sorted(pickups.routed(df.coalesce(1), [1, 2, 3], seed=5).collect(), key=str)
+    assert {r.route for r in pickups.routed(scan, [3, 3, 9], seed=5).collect()} == {None}
+    again = pickups.routed(scan.coalesce(1), [1, 2, 3], seed=5).drop(*POSITION).collect()
+    assert sorted(routed, key=str) == sorted(again, key=str)
+    # Exact copies are separate rows: both copies of a row are drawn independently.
+    picks = Counter(tuple(r) for r in pickups.sample_random(spark, root, n=160, seed=2).collect())
+    assert any(v == 1 for k, v in picks.items() if Counter(map(tuple, rows))[k] == 2)
 
 
 def test_year_slice_pushes_the_date_range_to_the_scan(spark, data_root):
