@@ -132,6 +132,38 @@ def _sql_str(v: str) -> str:
     return str(v).replace("\\", "\\\\").replace("'", "\\'")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    raise ValueError(f"table {name} has no location")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one data file (a listing, no content read)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.format("binaryFile").load(path).select("path").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
+def reload_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
+    """Drop ``name`` if it exists and create it again holding ``df``.
+
+    Without ``path`` the table is managed: it owns its files and a drop
+    deletes them. With ``path`` it is external: a drop leaves the files.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer = df.write.format(fmt)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
 def materialize(df: DataFrame, view: str | None = None) -> DataFrame:
     """Compute ``df`` once, store it reliably and name it for the session.
 

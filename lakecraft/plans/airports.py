@@ -224,14 +224,33 @@ def partition_drop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_lifecycle(spark: SparkSession, root: str, namespace: str = "lakecraft_lab") -> DataFrame:
-    """Load airports into a namespace by drop and recreate, twice; read the result."""
+    """Load airports into a namespace by drop and recreate, twice, and read the result.
+
+    Along the way the drop semantics are checked on the same data: dropping
+    a managed table removes its files, while dropping an external table
+    keeps them and a new external table over the folder reads them back.
+    """
     location = new_folder(spark, f"{namespace}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
-    name = f"{namespace}.{new_table_name('airport_codes')}"
     df = airports(spark, root).select(*COLUMNS)
+    name = f"{namespace}.{new_table_name('airport_codes')}"
     for _ in range(2):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        df.write.format("parquet").saveAsTable(name)
+        tables.reload_table(spark, df, name)
+
+    scratch = f"{namespace}.{new_table_name('airport_codes_scratch')}"
+    tables.reload_table(spark, df, scratch)
+    managed_files = tables.table_location(spark, scratch)
+    spark.sql(f"DROP TABLE {scratch}")
+    if tables.path_exists(spark, managed_files):
+        raise AssertionError(f"dropping managed table {scratch} left its files at {managed_files}")
+
+    folder = new_folder(spark, "airport_codes_external")
+    external = f"{namespace}.{new_table_name('airport_codes_external')}"
+    tables.reload_table(spark, df, external, path=folder)
+    spark.sql(f"DROP TABLE {external}")
+    if not tables.path_exists(spark, folder):
+        raise AssertionError(f"dropping external table {external} removed its files at {folder}")
+    tables.create_external_table(spark, external, tables.schema_ddl(SCHEMA), folder)
     return spark.table(name)
 
 

@@ -51,3 +51,13 @@ def test_draws_depend_on_seed_and_keys_only(spark):
     assert all(0.0 <= r.u < 1.0 for r in rows) and {r.k for r in rows} == {1, 2, 3, 4, 5}
     mean = sum(r.u for r in rows) / len(rows)
     assert 0.45 < mean < 0.55
+
+
+def test_zip_by_position_pairs_rows_and_pads_the_shorter_side(spark):
+    from lakecraft.operators.positional import series, zip_by_position
+
+    left = series(spark, 0, 9, "a")
+    right = series(spark, 10, 21, "b").repartition(3)
+    got = sorted(tuple(r) for r in zip_by_position(left, right, ["a"], ["b"]).collect())
+    assert got[:10] == [(i + 1, i, i + 10) for i in range(10)]
+    assert got[10:] == [(11, None, 20), (12, None, 21)]
