@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecraft.functions.random import uniform_int
-from lakecraft.operators.numbering import number_rows
+from lakecraft.operators.numbering import number_rows_with_counts
 
 CHUNK = 4096
 
@@ -78,9 +78,11 @@ def random_batches(
     batch`` (items joined by ``sep``); counts has one row per group with its
     item count ``n``.
     """
-    positioned = number_rows(items, order, [group], name="_pos")
-    positioned = positioned.select(F.col(group), F.col("_pos"), item.alias("_item"))
-    counts = positioned.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    positioned, counts = number_rows_with_counts(
+        items.select(F.col(group), *[F.col(c) for c in items.columns if c != group], item.alias("_item")),
+        order, [group], name="_pos",
+    )
+    positioned = positioned.select(F.col(group), F.col("_pos"), F.col("_item"))
     plan = batch_plan(counts, group, seed, lo, hi)
     slots = plan.select(
         F.col(group).alias("_g"),

@@ -35,6 +35,16 @@ def number_rows(
     Rows equal under the order are numbered in an arbitrary but fixed way.
     NULL group keys form their own group.
     """
+    return number_rows_with_counts(df, order, partition_by, name)[0]
+
+
+def number_rows_with_counts(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    partition_by: Sequence[str] = (),
+    name: str = "position",
+) -> tuple[DataFrame, DataFrame]:
+    """``number_rows``, plus each group's row count ``n`` (from the per-partition counts)."""
     work_root(df.sparkSession)
     groups = list(partition_by)
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + [_as_col(o) for o in order]
@@ -48,6 +58,7 @@ def number_rows(
     runs = stable.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
     )
+    counts = runs.groupBy(*groups).agg(F.sum("_n").alias("n"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
     ) if groups else Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -68,4 +79,4 @@ def number_rows(
     numbered = joined.withColumn(
         name, F.col("_offset") + F.col("_idx") - F.col("_first") + F.lit(1)
     )
-    return numbered.drop("_pid", "_idx", "_rpid", "_offset", "_first", *[f"_r_{g}" for g in groups])
+    return numbered.drop("_pid", "_idx", "_rpid", "_offset", "_first", *[f"_r_{g}" for g in groups]), counts

@@ -67,17 +67,11 @@ def year_ranking(spark: SparkSession, root: str, region: str | None = None, year
     return ranked.select("artist", "title", "rank", "streams", "trend", "date", "position")
 
 
-def _leaders(df: DataFrame) -> DataFrame:
-    """Per (year, trend): the most streamed row; ties to earliest date, rank, title, artist."""
-    order = F.struct(
+def _lead_order():
+    """Leader order: most streams, then earliest date, smallest rank, title, artist."""
+    return F.struct(
         (-F.col("streams").cast("long")).alias("s"), F.col("date"), F.col("rank"), F.col("title"), F.col("artist")
     )
-    return (
-        df.where(F.col("trend").isNotNull() & F.col("streams").isNotNull())
-        .withColumn("year", F.year("date"))
-        .groupBy("year", "trend")
-        .agg(F.min_by(F.struct("date", "artist", "title", "streams"), order).alias("lead"))
-    )
 
 
 def year_leaders_by_trend(
@@ -85,17 +79,25 @@ def year_leaders_by_trend(
 ) -> DataFrame:
     """For each trend, the region's top-streamed entry of year A beside that of year B.
 
-    Both years are read in one scan with a pushed date range; each leader is
-    a partial (map-side) min_by aggregate, so the join is between two tables
-    of one row per trend.
+    One scan reads both years through a pushed date range, and one
+    aggregate by trend keeps each year's leader with a conditional
+    ``min_by`` (rows of the other year have a NULL order and are skipped).
+    The aggregate is combined map-side, so each task sends at most one row
+    per trend over the shuffle, and no join is needed.
     """
     df = charts(spark, root)
     r = _region(df, region)
     a, b = years
-    leads = _leaders(df.where((F.col("region") == r) & in_years("date", years)))
-    la = leads.where(F.col("year") == a).select("trend", F.col("lead").alias("la"))
-    lb = leads.where(F.col("year") == b).select("trend", F.col("lead").alias("lb"))
-    return la.join(lb, "trend").select(
+    rows = df.where(
+        (F.col("region") == r) & in_years("date", years) & F.col("trend").isNotNull() & F.col("streams").isNotNull()
+    ).withColumn("_y", F.year("date"))
+    lead = F.struct("date", "artist", "title", "streams")
+    order = _lead_order()
+    both = rows.groupBy("trend").agg(
+        F.min_by(lead, F.when(F.col("_y") == a, order)).alias("la"),
+        F.min_by(lead, F.when(F.col("_y") == b, order)).alias("lb"),
+    ).where(F.col("la").isNotNull() & F.col("lb").isNotNull())
+    return both.select(
         "trend",
         *[F.col(f"la.{c}").alias(f"{c}_a") for c in ("date", "artist", "title", "streams")],
         *[F.col(f"lb.{c}").alias(f"{c}_b") for c in ("date", "artist", "title", "streams")],
@@ -107,22 +109,22 @@ def any_trend_pair(
 ) -> DataFrame:
     """Any one real pair of a year-A and a year-B row of the region sharing a trend.
 
-    Reduces each side to one row per trend before joining, instead of
+    Each trend keeps one row of each year (a combined aggregate), instead of
     building the many-to-many join only to keep one row of it.
     """
     df = charts(spark, root)
     r = _region(df, region)
+    a, b = years
     cols = ("date", "artist", "title", "streams")
+    row = F.struct(*cols, "rank", "chart", "url")
+    year = F.year("date")
     sides = (
         df.where((F.col("region") == r) & in_years("date", years) & F.col("trend").isNotNull())
-        .withColumn("year", F.year("date"))
-        .groupBy("year", "trend")
-        .agg(F.min(F.struct(*cols, "rank", "chart", "url")).alias("row"))
+        .groupBy("trend")
+        .agg(F.min(F.when(year == a, row)).alias("ra"), F.min(F.when(year == b, row)).alias("rb"))
+        .where(F.col("ra").isNotNull() & F.col("rb").isNotNull())
     )
-    a, b = years
-    la = sides.where(F.col("year") == a).select("trend", F.col("row").alias("ra"))
-    lb = sides.where(F.col("year") == b).select("trend", F.col("row").alias("rb"))
-    pair = la.join(lb, "trend").orderBy("trend").limit(1)
+    pair = sides.orderBy("trend").limit(1)
     return pair.select(
         *[F.col(f"ra.{c}").alias(f"{c}_a") for c in cols],
         *[F.col(f"rb.{c}").alias(f"{c}_b") for c in cols],
