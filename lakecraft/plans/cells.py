@@ -113,6 +113,21 @@ def put_from_profiles(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def undeclared_families(spark: SparkSession, root: str) -> DataFrame:
+    """Puts to undeclared families: count, row keys touched, and first and last write time per family.
+
+    The review list for the quarantine: a misspelt family (``Name``) or a
+    family never declared (``addr``) shows up here instead of in scans.
+    """
+    _, rejected = declared_only(puts(spark, root), FAMILIES)
+    return rejected.groupBy("family").agg(
+        F.count(F.lit(1)).alias("puts"),
+        F.count_distinct("row_key").alias("row_keys"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _NEWEST = """
@@ -168,3 +183,9 @@ UNION ALL
 SELECT CAST(id AS VARCHAR), 'age', '', CAST(floor(epoch_us(ts) / 1000) AS BIGINT), seq, CAST(age AS VARCHAR)
 FROM profile_writes WHERE age IS NOT NULL
 """
+
+UNDECLARED_FAMILIES_SQL = """
+SELECT family, CAST(count(*) AS BIGINT) AS puts, CAST(count(DISTINCT row_key) AS BIGINT) AS row_keys,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM cell_puts WHERE family IS NULL OR family NOT IN ('name', 'age', 'contact') GROUP BY family
+"""

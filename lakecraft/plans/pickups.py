@@ -208,6 +208,42 @@ def script_transform_command(spark: SparkSession, root: str, command: str = NORM
     return transform(df, ["dispatching_base_num", "locationid"], command, "dispatching_base_num STRING, locationid INT")
 
 
+def dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct pickup, whichever copies landed: exact repeats and re-sends.
+
+    Rows equal in the four pickup columns are one pickup; the earliest
+    landing (then the smallest file name) is kept, with the number of copies
+    seen. A combined aggregate, so a hot base costs one partial row per
+    pickup and task.
+    """
+    first = F.min(F.struct("landed_at", "src_file"))
+    grouped = pickups(spark, root).groupBy(*REFERENCE_COLUMNS).agg(
+        first.alias("_first"), F.count(F.lit(1)).alias("copies")
+    )
+    return grouped.select(
+        *REFERENCE_COLUMNS, F.col("_first.landed_at").alias("landed_at"), F.col("_first.src_file").alias("src_file"), "copies"
+    )
+
+
+# Pickups counted late when they land more than this many seconds after the pickup.
+LATE_AFTER_SECONDS = 24 * 3600
+
+
+def landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: rows, rows landing over a day late, the largest lag, and re-sent rows.
+
+    Tells when a day's pickups are complete enough to report on.
+    """
+    df = pickups(spark, root)
+    lag = F.timestamp_diff("SECOND", F.col("pickup_date"), F.col("landed_at"))
+    return df.groupBy(F.to_date("landed_at").alias("landed_on")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(lag > LATE_AFTER_SECONDS, True)).alias("late_rows"),
+        F.max(lag).alias("max_lag_seconds"),
+        F.count(F.when(F.col("src_file").contains("-resend"), True)).alias("resent_rows"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 COUNTS_SQL = """
@@ -227,3 +263,19 @@ FROM c
 ROUND_TRIP_SQL = """
 SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid, landed_at, src_file FROM pickups
 """
+
+DEDUP_SQL = """
+SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid,
+       min(struct_pack(landed_at := landed_at, src_file := src_file)).landed_at AS landed_at,
+       min(struct_pack(landed_at := landed_at, src_file := src_file)).src_file AS src_file,
+       CAST(count(*) AS BIGINT) AS copies
+FROM pickups GROUP BY ALL
+"""
+
+LANDING_LAG_SQL = """
+SELECT CAST(landed_at AS DATE) AS landed_on, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE date_diff('second', pickup_date, landed_at) > 86400) AS BIGINT) AS late_rows,
+       max(date_diff('second', pickup_date, landed_at)) AS max_lag_seconds,
+       CAST(count(*) FILTER (WHERE src_file LIKE '%-resend%') AS BIGINT) AS resent_rows
+FROM pickups GROUP BY 1
+"""

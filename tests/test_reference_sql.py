@@ -28,6 +28,9 @@ CASES = [
     (charts.year_slice, charts.YEAR_SLICE_SQL),
     (pickups.counts, pickups.COUNTS_SQL),
     (pickups.base_frequency, pickups.BASE_FREQUENCY_SQL),
+    (pickups.dedup, pickups.DEDUP_SQL),
+    (pickups.landing_lag, pickups.LANDING_LAG_SQL),
+    (cells.undeclared_families, cells.UNDECLARED_FAMILIES_SQL),
     (pickups.format_text, pickups.ROUND_TRIP_SQL),
     (pickups.format_sequencefile, pickups.ROUND_TRIP_SQL),
     (pickups.format_parquet, pickups.ROUND_TRIP_SQL),
