@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecraft.functions.times import epoch_micros
+
 
 def latest(df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per ``key``: the ``values`` of the write with the greatest ``order``."""
@@ -67,9 +69,7 @@ def to_cells(df: DataFrame, key: str, fields: Mapping[str, str], ts: str, seq: s
             ]
         )
     )
-    # Microseconds since the epoch of a zone-less timestamp, independent of the session zone.
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts).cast("timestamp_ntz"))
-    millis = F.floor(micros / F.lit(1000)).cast("long")
+    millis = F.floor(epoch_micros(F.col(ts).cast("timestamp_ntz")) / F.lit(1000)).cast("long")
     return (
         df.select(
             F.col(key).cast("string").alias("row_key"),

@@ -140,11 +140,14 @@ def first_words(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def _stamp(at: dt.datetime):
+    """A zone-less timestamp literal that does not depend on any session or process time zone."""
+    return F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def content_log(spark: SparkSession, landing: str, logged_at: dt.datetime) -> DataFrame:
     """One record per file: the given timestamp and the file's first word."""
-    return first_words(spark, landing).select(
-        "path", F.lit(logged_at).cast("timestamp_ntz").alias("logged_at"), "first_word"
-    )
+    return first_words(spark, landing).select("path", _stamp(logged_at).alias("logged_at"), "first_word")
 
 
 def manifest(
@@ -153,7 +156,7 @@ def manifest(
     """Sizes joined to contents by path, with a formatted log line; the log is written as text."""
     words = first_words(spark, landing)
     sizes = file_sizes(spark, landing, replication)
-    stamp = F.lit(logged_at).cast("timestamp_ntz")
+    stamp = _stamp(logged_at)
     rows = sizes.join(words, "path", "left").select(
         "path",
         stamp.alias("logged_at"),
@@ -162,7 +165,7 @@ def manifest(
         "replicated_bytes",
         "first_word",
         F.concat(
-            F.date_format(stamp, "yyyy-MM-dd HH:mm:ss"),
+            F.lit(logged_at.strftime("%Y-%m-%d %H:%M:%S")),
             F.lit(" "),
             F.col("replicated_bytes").cast("string"),
             F.lit("      "),

@@ -7,7 +7,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecraft.functions.times import seconds_between
 from lakecraft.operators import tables
+from lakecraft.operators.checks import assert_same_rows
 from lakecraft.operators.numbering import number_rows
 from lakecraft.operators.sampling import POSITION, draw_choice, sample_n, with_position
 from lakecraft.sources import formats, read_table
@@ -170,7 +172,8 @@ def format_benchmark(spark: SparkSession, root: str, variants=VARIANTS) -> DataF
     """Rewrite pickups in each storage variant, run the three counts on each, tabulate.
 
     Each count is its own Spark job so that it can be timed; the three
-    counts must equal the input's for every variant.
+    counts must equal the input's for every variant, and an untimed
+    fingerprint check confirms that every row and value came back.
     """
     df = pickups(spark, root).select(*REFERENCE_COLUMNS)
     expected = three_counts(df).first()
@@ -185,6 +188,7 @@ def format_benchmark(spark: SparkSession, root: str, variants=VARIANTS) -> DataF
         got = (n_rows, n_loc, n_dist)
         if got != tuple(expected):
             raise AssertionError(f"{variant}: counts {got} differ from input {tuple(expected)}")
+        assert_same_rows(back, df, variant)
         rows.append((variant, n_rows, n_loc, n_dist, total_bytes(spark, path), t1, t2, t3))
     result = spark.createDataFrame(
         rows,
@@ -235,7 +239,7 @@ def landing_lag(spark: SparkSession, root: str) -> DataFrame:
     Tells when a day's pickups are complete enough to report on.
     """
     df = pickups(spark, root)
-    lag = F.timestamp_diff("SECOND", F.col("pickup_date"), F.col("landed_at"))
+    lag = seconds_between(F.col("pickup_date"), F.col("landed_at"))
     return df.groupBy(F.to_date("landed_at").alias("landed_on")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(lag > LATE_AFTER_SECONDS, True)).alias("late_rows"),

@@ -61,3 +61,33 @@ def test_zip_by_position_pairs_rows_and_pads_the_shorter_side(spark):
     got = sorted(tuple(r) for r in zip_by_position(left, right, ["a"], ["b"]).collect())
     assert got[:10] == [(i + 1, i, i + 10) for i in range(10)]
     assert got[10:] == [(11, None, 20), (12, None, 21)]
+
+
+def test_fingerprint_is_order_free_and_sees_changed_values(spark):
+    from lakecraft.operators.checks import fingerprint
+
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "x INT, y STRING")
+    assert fingerprint(df) == fingerprint(df.repartition(3).orderBy("y"))
+    assert fingerprint(df) != fingerprint(df.dropDuplicates())
+    assert fingerprint(df) != fingerprint(spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], df.schema))
+
+
+def test_zone_less_time_functions_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from lakecraft.functions.times import epoch_micros, seconds_between, to_text
+
+    # 02:30 on this date does not exist in New York (daylight-saving gap).
+    rows = [(dt.datetime(2015, 3, 8, 2, 30, 0, 1), dt.datetime(2015, 3, 9, 2, 30, 1)), (dt.datetime(1969, 12, 31, 23, 59, 59, 500000), dt.datetime(1970, 1, 1))]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(rows, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
+        got = df.select(epoch_micros(F.col("a")), seconds_between(F.col("a"), F.col("b")), to_text(F.col("a"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = dt.datetime(1970, 1, 1)
+    assert [tuple(r) for r in got] == [
+        ((rows[0][0] - epoch) // dt.timedelta(microseconds=1), 86400, "2015-03-08 02:30:00.000001"),
+        (-500000, 0, "1969-12-31 23:59:59.500000"),
+    ]
