@@ -168,17 +168,17 @@ def _timed(action):
     return value, time.perf_counter() - start
 
 
-def format_benchmark(spark: SparkSession, root: str, variants=VARIANTS) -> DataFrame:
-    """Rewrite pickups in each storage variant, run the three counts on each, tabulate.
+def format_experiment(spark: SparkSession, df: DataFrame, variants=VARIANTS, folder: str | None = None) -> DataFrame:
+    """Rewrite ``df`` in each storage variant, run the three counts on each, tabulate.
 
     Each count is its own Spark job so that it can be timed; the three
     counts must equal the input's for every variant, and an untimed
-    fingerprint check confirms that every row and value came back.
+    fingerprint check confirms that every row and value came back. The
+    summary table is written beside the variants.
     """
-    df = pickups(spark, root).select(*REFERENCE_COLUMNS)
     expected = three_counts(df).first()
     rows = []
-    base = new_folder(spark, "pickups_formats")
+    base = folder or new_folder(spark, "pickups_formats")
     for variant in variants:
         path = f"{base}/{variant}"
         back = _write_variant(spark, df, variant, path)
@@ -200,6 +200,11 @@ def format_benchmark(spark: SparkSession, root: str, variants=VARIANTS) -> DataF
     return spark.read.parquet(summary)
 
 
+def format_benchmark(spark: SparkSession, root: str, variants=VARIANTS) -> DataFrame:
+    """The storage experiment on the pickups table's four delivered columns."""
+    return format_experiment(spark, pickups(spark, root).select(*REFERENCE_COLUMNS), variants)
+
+
 # Command that normalizes dispatch base codes: trailing spaces removed, upper case.
 NORMALIZE_BASE_COMMAND = "awk -F'\\t' -v OFS='\\t' '{sub(/ +$/, \"\", $1); print toupper($1), $2}'"
 
