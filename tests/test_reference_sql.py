@@ -1,5 +1,7 @@
 """Every deterministic job against its reference SQL, run by DuckDB on the same tables."""
 
+import os
+
 import pytest
 
 from lakecraft.plans import airports, cells, charts, lines, pickups, profiles, streams
@@ -55,7 +57,19 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[1]}.{j.__name__}" for j, _ in CASES])
+IDS = [f"{j.__module__.rsplit('.', 1)[1]}.{j.__name__}" for j, _ in CASES]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_job_matches_reference_sql_on_small_tables(spark, data_root, job, sql):
     root = f"{data_root}/sf0.001"
     assert_matches_sql(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
+def test_job_matches_reference_sql_on_odd_tables(spark, data_root, job, sql):
+    """The same on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    root = f"{data_root}/odd"
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables next to the scale folders")
+    assert_matches_sql(job(spark, root), sql, root)
