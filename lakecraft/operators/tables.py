@@ -164,6 +164,19 @@ def reload_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parq
     writer.saveAsTable(name)
 
 
+def insert_values(spark: SparkSession, table: str, rows) -> None:
+    """Append literal rows, given in the table's column order, to a catalog table.
+
+    Values are checked against the table's declared types (a VARCHAR(n)
+    column refuses longer text).
+    """
+    schema = spark.table(table).schema
+    names = ", ".join(f"`{f.name}`" for f in schema.fields)
+    view = new_table_name("values")
+    spark.createDataFrame(list(rows), schema).createOrReplaceTempView(view)
+    spark.sql(f"INSERT INTO {table} ({names}) SELECT {names} FROM {view}")
+
+
 def materialize(df: DataFrame, view: str | None = None) -> DataFrame:
     """Compute ``df`` once, store it reliably and name it for the session.
 

@@ -142,3 +142,22 @@ def test_overwrite_refuses_its_own_input(spark, scratch):
     with pytest.raises(OverwriteOwnInputError):
         overwrite(src, scratch, fmt="orc")
     assert spark.read.parquet(f"{scratch}/t").count() == 3
+
+
+def test_insert_values_appends_typed_rows(spark, scratch):
+    from lakecraft.operators.tables import insert_values
+
+    name = "format_results_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} (name VARCHAR(20), count_rows DOUBLE, size DOUBLE) USING parquet "
+        f"LOCATION '{scratch}/results'"
+    )
+    insert_values(spark, name, [("csv", 5.512, 526.1), ("parquet", 0.191, 50.6)])
+    insert_values(spark, name, [("orc", 0.238, 36.5)])
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [
+        ("csv", 5.512, 526.1), ("orc", 0.238, 36.5), ("parquet", 0.191, 50.6)
+    ]
+    with pytest.raises(Exception):
+        insert_values(spark, name, [("x" * 21, 0.0, 0.0)])
+    spark.sql(f"DROP TABLE {name}")
