@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 # Characters Python's str.strip() removes: Unicode White_Space plus the
 # information separators U+001C..U+001F.
 _SPACE = r"[\s\x{1C}-\x{1F}]"
-_TRIM_PATTERN = rf"(?U)^{_SPACE}+|{_SPACE}+$"
+TRIM_PATTERN = rf"(?U)^{_SPACE}+|{_SPACE}+$"
 # Unicode general categories Lu, Ll, Lt, Lm and Lo together.
-_LETTER_PATTERN = r"\p{L}+"
+LETTER_PATTERN = r"\p{L}+"
 # ASCII whitespace: space, tab, line feed, vertical tab, form feed, carriage return.
 _ASCII_TOKEN_PATTERN = r"[^ \t\n\x{0B}\f\r]+"
 
 
 def trim_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace (as Python's ``strip``)."""
-    return F.regexp_replace(col, F.lit(_TRIM_PATTERN), F.lit(""))
+    return F.regexp_replace(col, F.lit(TRIM_PATTERN), F.lit(""))
 
 
 def strip_letters(col: Column) -> Column:
@@ -26,7 +26,7 @@ def strip_letters(col: Column) -> Column:
     Digits, punctuation, symbols, marks and inner spaces stay; an input made
     only of letters gives the empty string; NULL stays NULL.
     """
-    return trim_unicode(F.regexp_replace(col, F.lit(_LETTER_PATTERN), F.lit("")))
+    return trim_unicode(F.regexp_replace(col, F.lit(LETTER_PATTERN), F.lit("")))
 
 
 def ascii_tokens(col: Column) -> Column:

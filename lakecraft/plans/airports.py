@@ -41,7 +41,7 @@ def type_overview(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _partition_schema(partition_by) -> StructType:
+def partition_schema(partition_by) -> StructType:
     return schema_of(
         [c for c in AIRPORT_COLUMNS if c[0] not in partition_by]
         + [c for p in partition_by for c in AIRPORT_COLUMNS if c[0] == p]
@@ -58,14 +58,14 @@ def write_by(spark: SparkSession, root: str, partition_by: tuple[str, ...], path
 def partition_by_type(spark: SparkSession, root: str) -> DataFrame:
     """The airport table written with one ``type=<value>`` directory level, read back."""
     path = write_by(spark, root, ("type",))
-    return tables.read_partitioned(spark, path, _partition_schema(("type",)))
+    return tables.read_partitioned(spark, path, partition_schema(("type",)))
 
 
 def partition_by_type_country(spark: SparkSession, root: str) -> DataFrame:
     """The airport table written under ``type=<t>/iso_country=<c>``, read back."""
     keys = ("type", "iso_country")
     path = write_by(spark, root, keys)
-    return tables.read_partitioned(spark, path, _partition_schema(keys))
+    return tables.read_partitioned(spark, path, partition_schema(keys))
 
 
 def partition_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ def partition_audit(spark: SparkSession, root: str) -> DataFrame:
     path = new_folder(spark, "airports_text_by_type_country")
     data = tables.bind_by_name(airports(spark, root), tables.partitioned_layout(COLUMNS, keys))
     write_text_table(data, path, partition_by=keys)
-    schema = _partition_schema(keys)
+    schema = partition_schema(keys)
     counted = tables.count_partitions(read_text_table(spark, path, schema, keys), keys, "rows_counted")
     physical = (
         spark.read.schema("value STRING, type STRING, iso_country STRING")
@@ -196,7 +196,7 @@ def _type_table(spark: SparkSession, root: str) -> tuple[str, str]:
     """A catalog table partitioned by type, loaded with all airports."""
     path = write_by(spark, root, ("type",))
     name = new_table_name("airports_by_type")
-    schema = _partition_schema(("type",))
+    schema = partition_schema(("type",))
     tables.create_external_table(
         spark, name, tables.schema_ddl(schema), path, partition_by=("type",)
     )
@@ -206,7 +206,7 @@ def _type_table(spark: SparkSession, root: str) -> tuple[str, str]:
 
 def read_type(spark: SparkSession, path: str, type_value: str) -> DataFrame:
     """Rows of one type from a type-partitioned folder; other directories are never opened."""
-    df = tables.read_partitioned(spark, path, _partition_schema(("type",)))
+    df = tables.read_partitioned(spark, path, partition_schema(("type",)))
     return df.where(F.col("type") == type_value).select("id", "ident", "name", "iso_country", "type")
 
 

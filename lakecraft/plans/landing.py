@@ -22,7 +22,7 @@ from lakecraft.sources.delimited import (
     PAIR_COLUMNS,
     PICKUP_COLUMNS,
     Columns,
-    classify_lines,
+    line_verdict,
     ddl,
     parse_delimited,
 )
@@ -85,10 +85,15 @@ def validate_landed(
     written to the given folders.
     """
     lines = read_lines(spark, landing)
-    verdicts = None
+    # One pass: each line's kind comes from its path, and its verdict from that kind's rules.
+    verdict = None
+    known = F.lit(False)
     for prefix, (columns, sep, header) in kinds.items():
-        part = classify_lines(lines.where(F.col("path").startswith(prefix)), columns, sep, header)
-        verdicts = part if verdicts is None else verdicts.unionByName(part)
+        is_kind = F.col("path").startswith(prefix)
+        rule = line_verdict(F.col("line"), F.col("line_no"), columns, sep, header)
+        verdict = F.when(is_kind, rule) if verdict is None else verdict.when(is_kind, rule)
+        known = known | is_kind
+    verdicts = lines.where(known).withColumn("verdict", verdict)
     verdicts.where(F.col("verdict").isin("short", "long", "bad")).select(
         "path", "line_no", "verdict", "line"
     ).write.mode("overwrite").parquet(rejects_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecraft.functions.text import _LETTER_PATTERN, _TRIM_PATTERN, ascii_tokens, strip_letters, trim_unicode
+from lakecraft.functions.text import LETTER_PATTERN, TRIM_PATTERN, ascii_tokens, strip_letters, trim_unicode
 from lakecraft.operators.batching import control_totals, random_batches
 from lakecraft.operators.transform import register_sql_function
 from lakecraft.sources import read_table
@@ -30,7 +30,7 @@ def session_function(spark: SparkSession, root: str, name: str = "strip_letters"
     def lit(pattern: str) -> str:
         return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    body = f"regexp_replace(regexp_replace(s, {lit(_LETTER_PATTERN)}, ''), {lit(_TRIM_PATTERN)}, '')"
+    body = f"regexp_replace(regexp_replace(s, {lit(LETTER_PATTERN)}, ''), {lit(TRIM_PATTERN)}, '')"
     register_sql_function(spark, name, "s STRING", "STRING", body)
     view = new_table_name("input_lines")
     input_lines(spark, root).createOrReplaceTempView(view)

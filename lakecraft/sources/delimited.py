@@ -135,32 +135,30 @@ def parse_delimited(
     return src.select(*keep, *parse_fields(fields, columns))
 
 
-def classify_lines(
-    lines: DataFrame, columns: Columns, sep: str, header: bool
-) -> DataFrame:
-    """Each landed line with its verdict: skipped, short, long, bad or clean.
+def line_verdict(line: Column, line_no: Column, columns: Columns, sep: str, header: bool) -> Column:
+    """Verdict of one landed line: skipped, short, long, bad or clean.
 
     ``bad`` means the field count is right but a non-empty typed field other
-    than ``\\N`` fails to parse.
+    than ``\\N`` fails to parse; a blank line is short.
     """
-    fields = split_fields(F.col("line"), sep)
+    fields = split_fields(line, sep)
     n = F.size(fields)
-    failures = [
-        (F.get(fields, i) != F.lit(""))
-        & (F.get(fields, i) != F.lit(NULL_TOKEN))
-        & typed_field(F.get(fields, i), t).isNull()
-        for i, (_, t) in enumerate(columns)
-        if t.lower() != "string"
-    ]
     bad = F.lit(False)
-    for f in failures:
-        bad = bad | f
+    for i, (_, t) in enumerate(columns):
+        if t.lower() == "string":
+            continue
+        raw = F.get(fields, i)
+        bad = bad | ((raw != F.lit("")) & (raw != F.lit(NULL_TOKEN)) & typed_field(raw, t).isNull())
     declared = len(columns)
-    verdict = (
-        F.when(F.lit(header) & (F.col("line_no") == 1), "skipped")
+    return (
+        F.when(F.lit(header) & (line_no == 1), "skipped")
         .when(n < declared, "short")
         .when(n > declared, "long")
         .when(bad, "bad")
         .otherwise("clean")
     )
-    return lines.withColumn("verdict", verdict)
+
+
+def classify_lines(lines: DataFrame, columns: Columns, sep: str, header: bool) -> DataFrame:
+    """Each landed line of one kind of file with its ``verdict``."""
+    return lines.withColumn("verdict", line_verdict(F.col("line"), F.col("line_no"), columns, sep, header))

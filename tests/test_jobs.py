@@ -4,8 +4,6 @@ import datetime as dt
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from lakecraft.operators.sampling import POSITION, pick_per_pattern, with_position
 from lakecraft.plans import airports, charts, landing, lines, pickups
 from lakecraft.sources.delimited import AIRPORT_COLUMNS
