@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,19 @@ def lookup_filter(
     return lookup_keys(spark, root, keys).where(F.col("age") == age)
 
 
+# Default instant of the time-travel read: the middle of the log's year.
+AS_OF = dt.datetime(2022, 7, 1)
+
+
+def snapshot_as_of(spark: SparkSession, root: str, at: dt.datetime = AS_OF) -> DataFrame:
+    """The profile table as it stood at ``at``: per id, the newest write with ts at or before it.
+
+    The time bound is pushed to the scan, so later writes are never read.
+    """
+    bound = F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return snapshot(writes(spark, root).where(F.col("ts") <= bound))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 SNAPSHOT_SQL = """
@@ -59,3 +73,10 @@ _KEY_LIST = ", ".join(str(k) for k in DEFAULT_KEYS)
 LOOKUP_KEYS_SQL = f"SELECT * FROM ({SNAPSHOT_SQL}) WHERE id IN ({_KEY_LIST})"
 
 LOOKUP_FILTER_SQL = f"SELECT * FROM ({SNAPSHOT_SQL}) WHERE id IN ({_KEY_LIST}) AND age = 35"
+
+SNAPSHOT_AS_OF_SQL = """
+SELECT id, name, age, ts, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) AS rn
+  FROM profile_writes WHERE ts <= TIMESTAMP '2022-07-01 00:00:00')
+WHERE rn = 1
+"""

@@ -41,6 +41,7 @@ CASES = [
     (profiles.upsert_snapshot, profiles.SNAPSHOT_SQL),
     (profiles.lookup_keys, profiles.LOOKUP_KEYS_SQL),
     (profiles.lookup_filter, profiles.LOOKUP_FILTER_SQL),
+    (profiles.snapshot_as_of, profiles.SNAPSHOT_AS_OF_SQL),
     (cells.scan_latest, cells.SCAN_LATEST_SQL),
     (cells.get_versions, cells.GET_VERSIONS_SQL),
     (cells.retain_versions, cells.RETAIN_VERSIONS_SQL),
