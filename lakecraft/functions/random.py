@@ -1,4 +1,4 @@
-"""Reproducible randomness keyed on row content, not on partitioning.
+"""Reproducible randomness keyed on values (row content or row position), not on partitioning.
 
 ``rand(seed)`` depends on how rows are split into partitions; these draws
 depend only on the seed and the values they are keyed on, so a job gives

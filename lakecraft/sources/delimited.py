@@ -21,7 +21,7 @@ from lakecraft.sources.lines import strip_cr
 
 Columns = Sequence[tuple[str, str]]
 
-# The airport register as the course declares it: a numeric id, then 17 strings.
+# The airport register export: a numeric id, then 17 strings.
 AIRPORT_COLUMNS: Columns = [
     ("id", "bigint"),
     ("ident", "string"),

@@ -22,7 +22,7 @@ def _airports(spark, pairs):
 
 
 def test_literal_pair_queries_answer_the_largest_type(spark, scratch):
-    # Shaped like the course's counts: the literal queries report 534, the real answer 531.
+    # A hot type with a minority country: the literal window queries report 534, the real answer 531.
     pairs = [("small", "US")] * 531 + [("small", "CA")] * 3 + [("heli", "US")] * 466
     root = write_tables(spark, scratch, airport_codes=_airports(spark, pairs))
     assert tuple(airports.pair_row_number(spark, root).first()) == ("small", "US", 534)

@@ -1,4 +1,4 @@
-"""Last-write-wins profiles and versioned cells, on the writes of the course transcripts."""
+"""Last-write-wins profiles and versioned cells, on a small hand-made write log."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ from lakecraft.operators.keyed import latest, newest_versions, to_cells
 from lakecraft.plans import cells, profiles, streams
 from tests.conftest import write_tables
 
-# The five user writes of the course's key-value exercise, in write order.
+# Five made-up user writes, in write order; id 2 is written twice.
 USER_WRITES = [
     (1, 1, "Misha", 30),
     (2, 2, "Masha", 25),
@@ -76,7 +76,7 @@ def test_cells_from_writes_scan_as_eight_cells_in_four_rows(spark, scratch):
 
 def test_get_versions_is_capped_by_retention(spark, scratch):
     root = write_tables(spark, scratch, cell_puts=_cell_log(spark))
-    # With one version retained, as on the course's table, only the newest survives.
+    # With one version retained only the newest survives.
     got = cells.get_versions(spark, root, row_key="2", family="name", n=2, retention={"name": 1}).collect()
     assert [r.value for r in got] == ["Glasha"]
     got = cells.get_versions(spark, root, row_key="2", family="name", n=2, retention={"name": 4}).collect()
