@@ -51,11 +51,23 @@ def base_frequency(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("dispatching_base_num", "pickups", F.col("position").cast("int").alias("position"))
 
 
-def distinct_bases_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct bases and zones (mergeable, order-free)."""
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error.
+SKETCH_LG_K = 14
+
+
+def distinct_bases_approx(spark: SparkSession, root: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog estimates of distinct bases and zones.
+
+    DataSketches HLL sketches are built per task and merged, so memory per
+    task is fixed whatever the cardinality, nothing but sketches crosses the
+    shuffle, and the same sketches can be kept and merged across days.
+    """
+    def estimate(c: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("long")
+
     return pickups(spark, root).agg(
-        F.approx_count_distinct("dispatching_base_num", rsd).cast("long").alias("approx_bases"),
-        F.approx_count_distinct("locationid", rsd).cast("long").alias("approx_zones"),
+        estimate("dispatching_base_num").alias("approx_bases"),
+        estimate("locationid").alias("approx_zones"),
     )
 
 

@@ -135,3 +135,11 @@ def test_zip_and_add_through_a_command(spark, scratch):
     _files(scratch, {"/pairs/p.csv": "".join(f"{i}|{i + 10}\n" for i in range(10)) + "\\N|5\n-7|2\n"})
     got = [r.my_sum for r in landing.script_sum(spark, f"{scratch}/pairs").collect()]
     assert sorted(got) == sorted([str(2 * i + 10) for i in range(10)] + ["5", "-5"])
+
+
+def test_distinct_estimates_within_five_percent(spark, scratch):
+    rows = [(f"B{i % 5003}", dt.datetime(2015, 1, 1), None, i % 997, dt.datetime(2015, 1, 2), "f") for i in range(40000)]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} {t.upper()}" for n, t in pickups.TABLE_COLUMNS))
+    root = write_tables(spark, scratch, pickups=df.repartition(4))
+    (bases, zones), = [tuple(r) for r in pickups.distinct_bases_approx(spark, root).collect()]
+    assert abs(bases - 5003) <= 0.05 * 5003 and abs(zones - 997) <= 0.05 * 997
