@@ -45,11 +45,7 @@ def batch_plan(
     ).withColumn("_size", uniform_int(seed, lo, hi, F.col(group), F.col("batch_no")))
     in_chunk = Window.partitionBy(group, "_c").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
     batches = batches.withColumn("_end_in_chunk", F.sum("_size").over(in_chunk))
-    totals = batches.groupBy(group, "_c").agg(F.sum("_size").alias("_total"))
-    before = Window.partitionBy(group).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col(group).alias("_g"), F.col("_c").alias("_oc"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
-    )
+    offsets = _chunk_offsets(batches.groupBy(group, "_c").agg(F.sum("_size").alias("_total")), group, chunk)
     placed = batches.join(
         offsets, (F.col(group).eqNullSafe(F.col("_g"))) & (F.col("_c") == F.col("_oc"))
     ).withColumn("_end", F.col("_offset") + F.col("_end_in_chunk"))
@@ -62,6 +58,28 @@ def batch_plan(
     )
 
 
+def _chunk_offsets(totals: DataFrame, group: str, fan: int) -> DataFrame:
+    """Items before each chunk of its group: a two-level prefix sum.
+
+    Chunks are summed within super-chunks of ``fan`` chunks (a window of at
+    most ``fan`` rows) and super-chunk totals are prefix-summed per group (a
+    table ``fan`` times smaller), so no window holds a whole large group.
+    """
+    totals = totals.withColumn("_s", F.floor(F.col("_c") / F.lit(fan)))
+    within = Window.partitionBy(group, "_s").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    local = totals.withColumn("_in", F.coalesce(F.sum("_total").over(within), F.lit(0)))
+    supers = totals.groupBy(group, "_s").agg(F.sum("_total").alias("_stotal"))
+    before = Window.partitionBy(group).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    supers = supers.select(
+        F.col(group).alias("_sg"), F.col("_s").alias("_ss"),
+        F.coalesce(F.sum("_stotal").over(before), F.lit(0)).alias("_sbefore"),
+    )
+    joined = local.join(supers, F.col(group).eqNullSafe(F.col("_sg")) & (F.col("_s") == F.col("_ss")))
+    return joined.select(
+        F.col(group).alias("_g"), F.col("_c").alias("_oc"), (F.col("_sbefore") + F.col("_in")).alias("_offset")
+    )
+
+
 def random_batches(
     items: DataFrame,
     group: str,

@@ -98,3 +98,18 @@ def test_strip_sort_batch_laws(spark, scratch):
         assert seq == sorted(seq, key=lambda s: s.encode("utf-8"))
         items += seq
     assert sorted(items) == sorted(["2", "1", "3", "1", "", "", "9"] * 3)
+
+
+def test_batch_plan_offsets_across_chunks_and_super_chunks(spark):
+    from lakecraft.operators.batching import batch_plan
+
+    counts = spark.createDataFrame([("a", 1000), ("b", 7), ("c", 1)], "src STRING, n BIGINT")
+    plan = sorted(batch_plan(counts, "src", seed=4, chunk=3).collect())
+    for g, n in [("a", 1000), ("b", 7), ("c", 1)]:
+        mine = [r for r in plan if r.src == g]
+        assert [r.batch_no for r in mine] == list(range(1, len(mine) + 1))
+        starts = [r.start for r in mine]
+        assert starts[0] == 1 and all(s2 == s1 + r.n_items for s1, s2, r in zip(starts, starts[1:], mine))
+        assert sum(r.n_items for r in mine) == n and all(1 <= r.n_items <= 5 for r in mine)
+    # Batch sizes depend only on the seed, the group and the batch number, not on chunking.
+    assert sorted(batch_plan(counts, "src", seed=4, chunk=4096).collect()) == plan
