@@ -143,3 +143,19 @@ def test_distinct_estimates_within_five_percent(spark, scratch):
     root = write_tables(spark, scratch, pickups=df.repartition(4))
     (bases, zones), = [tuple(r) for r in pickups.distinct_bases_approx(spark, root).collect()]
     assert abs(bases - 5003) <= 0.05 * 5003 and abs(zones - 997) <= 0.05 * 997
+
+
+def test_region_copy_is_repeatable_and_never_overwrites_its_source(spark, data_root, scratch):
+    import pytest
+
+    from lakecraft.operators.tables import OverwriteOwnInputError
+
+    root = f"{data_root}/sf0.001"
+    target = f"{scratch}/orc_copy"
+    first = sorted(charts.region_orc_load(spark, root, target=target).collect(), key=str)
+    second = sorted(charts.region_orc_load(spark, root, target=target).collect(), key=str)
+    assert first == second and len(first) > 0
+    assert all(f.endswith(".orc") for f in spark.read.orc(target).inputFiles())
+    with pytest.raises(OverwriteOwnInputError):
+        charts.region_orc_load(spark, root, target=root)
+    assert spark.read.parquet(f"{root}/chart_rows.parquet").count() > 0
