@@ -61,7 +61,7 @@ def cells_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     base = new_folder(spark, "stream_cells")
     schema = _schema(spark, root, "cell_puts")
     stream = table_stream(spark, root, "cell_puts", schema)
-    declared = F.col("family").isin(*cells_plan.FAMILIES)
+    declared = F.coalesce(F.col("family").isin(*cells_plan.FAMILIES), F.lit(False))
     rejected = start_quarantine(stream.where(~declared), f"{base}/quarantine", f"{base}/checkpoint_quarantine")
     q = start_latest(
         stream.where(declared), cells_plan.CELL, ["ts", "seq"], ["ts", "seq", "value"],
