@@ -34,10 +34,12 @@ def type_overview(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("type")
         .agg(F.count(F.lit(1)).alias("airports"))
     )
-    distinct = counts.agg(F.count(F.lit(1)).alias("distinct_types"))
     ranked = number_rows(counts, [F.desc("airports"), F.asc("type")])
-    return ranked.crossJoin(F.broadcast(distinct)).select(
-        "type", "airports", F.col("position").cast("int").alias("position"), "distinct_types"
+    # The number of types is one number, read once and attached as a literal.
+    distinct = ranked.count()
+    return ranked.select(
+        "type", "airports", F.col("position").cast("int").alias("position"),
+        F.lit(distinct).cast("long").alias("distinct_types"),
     )
 
 
@@ -156,14 +158,13 @@ def popular_pair(spark: SparkSession, root: str) -> DataFrame:
 def total_count_window(spark: SparkSession, root: str) -> DataFrame:
     """Every airport with the table's row count on each row, numbered by id.
 
-    ``COUNT(*) OVER ()`` would move all rows into one task; the count is a
-    one-row aggregate broadcast to every row instead.
+    ``COUNT(*) OVER ()`` would move all rows into one task; the count is read
+    once (from the numbered rows, so both describe the same snapshot) and
+    attached as a literal.
     """
-    df = airports(spark, root)
-    total = df.agg(F.count(F.lit(1)).alias("total_score"))
-    rows = df.select("id", "type", "name").crossJoin(F.broadcast(total))
-    ranked = number_rows(rows, [F.asc_nulls_first("id")])
-    return ranked.select("id", "type", "name", "total_score", "position")
+    ranked = number_rows(airports(spark, root).select("id", "type", "name"), [F.asc_nulls_first("id")])
+    total = ranked.count()
+    return ranked.select("id", "type", "name", F.lit(total).cast("long").alias("total_score"), "position")
 
 
 def _kind_picks(spark: SparkSession, root: str, seed: int) -> DataFrame:
