@@ -55,9 +55,10 @@ def number_rows_with_counts(
     )
     stable = marked.checkpoint(eager=True)
 
+    # One row per (partition, group) run, stored once: later uses never re-read the rows.
     runs = stable.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
-    )
+    ).checkpoint(eager=True)
     counts = runs.groupBy(*groups).agg(F.sum("_n").alias("n"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
