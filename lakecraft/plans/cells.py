@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from lakecraft.operators.numbering import number_rows
 from lakecraft.sources import read_table
 from lakecraft.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # Column families declared on the user table.
 FAMILIES = ("name", "age", "contact")
 # Versions kept per family.
@@ -36,7 +40,7 @@ def accepted(spark: SparkSession, root: str, quarantine: bool = False) -> DataFr
         folder = new_folder(spark, "cells_quarantine")
         rejected.write.mode("errorifexists").parquet(folder)
         n = spark.read.parquet(folder).count()
-        print(f"quarantined {n} puts to undeclared families at {folder}")
+        log.info("quarantined %d puts to undeclared families at %s", n, folder)
     return ok
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from lakecraft.sources.delimited import PICKUP_COLUMNS, schema_of
 from lakecraft.sources.files import data_file_paths, total_bytes
 from lakecraft.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 COLUMNS = ["dispatching_base_num", "pickup_date", "affiliated_base_num", "locationid", "landed_at", "src_file"]
 TABLE_COLUMNS = [*PICKUP_COLUMNS, ("landed_at", "timestamp_ntz"), ("src_file", "string")]
 SCHEMA = schema_of(TABLE_COLUMNS)
@@ -136,7 +139,7 @@ def format_avro(spark: SparkSession, root: str) -> DataFrame:
     report = formats.write_avro(pickups(spark, root).select(*COLUMNS), path)
     if not formats.avro_header_ok(data_file_paths(spark, path)):
         raise AssertionError("written files are not Avro container files")
-    print(f"avro storage at {path}: {report}")
+    log.info("avro storage at %s: %s", path, report)
     return formats.read_avro(spark, path, SCHEMA, report)
 
 
