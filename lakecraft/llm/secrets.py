@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,3 +95,13 @@ def redact(text: str, mark: str = "[secret]") -> str:
             parts += [text[end : span["start"]], mark]
         end = max(end, span["end"])
     return "".join([*parts, text[end:]])
+
+
+def redact_texts(text: Column) -> Column:
+    """``redact`` on a column; a null text stays null."""
+
+    @F.pandas_udf("string")
+    def run(texts: pd.Series) -> pd.Series:
+        return texts.map(redact, na_action="ignore")
+
+    return run(text)

@@ -28,29 +28,30 @@ def map_texts(
     """For each row its key and the columns ``fields`` (DDL) that ``make()(texts)`` gives; a null text is empty.
 
     ``make`` runs once per task. The function it returns gets texts of about BATCH_BYTES at a time,
-    one longer text alone, and returns one sequence or Arrow array per field.
+    one longer text alone, and returns one sequence per field.
     """
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), *T.StructType.fromDDL(fields)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, target = make(), to_arrow_schema(schema)
-        for batch in batches:
-            for part in _by_bytes(batch):
-                columns = work([x or "" for x in part.column(1).to_pylist()])
-                arrays = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, list(target)[1:])]
-                yield pa.RecordBatch.from_arrays([part.column(0).cast(target[0].type), *arrays], schema=target)
+        for keys, texts in text_batches(batches):
+            arrays = [pa.array(c, f.type) for c, f in zip(work(texts), list(target)[1:])]
+            yield pa.RecordBatch.from_arrays([keys.cast(target[0].type), *arrays], schema=target)
 
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def _by_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype("int64"))
-    start = 0
-    while start < len(ends):
-        base = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, base + BATCH_BYTES, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
+def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Keys and texts of (key, text) batches, about BATCH_BYTES at a time."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype("int64"))
+        start = 0
+        while start < len(ends):
+            base = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, base + BATCH_BYTES, "right")))
+            part = batch.slice(start, stop - start)
+            yield part.column(0), [x or "" for x in part.column(1).to_pylist()]
+            start = stop
 
 
 def segments(text: str) -> Iterator[str]:

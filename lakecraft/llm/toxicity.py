@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,6 +176,27 @@ def _first(lengths: list[int]) -> np.ndarray:
     return first
 
 
+def _score_texts(texts: list[str], model: ChainModel) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Each text's score, each word's marginal, and each text's number of words (1 for a text without any)."""
+    sequences = [model.word_classes(t) for t in texts]
+    lengths = [max(1, len(s)) for s in sequences]
+    classes = np.concatenate([s if len(s) else np.zeros(1, "u1") for s in sequences])
+    first = _first(lengths)
+    toxic = marginals(classes, first, model)
+    return 1 / (1 + np.exp(-_summary(classes, first, toxic) @ model.score)), toxic, lengths
+
+
+def without_toxic(docs: DataFrame, model: ChainModel, text: str = "text") -> DataFrame:
+    """The rows whose text is not predicted toxic, with all their columns; null texts stay."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        kept = [_score_texts([t or ""], model)[0][0] < 0.5 if t else True for t in texts]
+        return pd.Series(kept, dtype="bool")
+
+    return docs.where(clean(text))
+
+
 def score_toxicity(docs: DataFrame, model: ChainModel, spans: bool = True, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key, score (0 to 1), predicted (1 from 0.5 on) and spans, the (start, end) of words more likely toxic than not.
 
@@ -184,12 +206,7 @@ def score_toxicity(docs: DataFrame, model: ChainModel, spans: bool = True, key:
 
     def make():
         def work(texts: list[str]) -> list:
-            sequences = [model.word_classes(t) for t in texts]
-            lengths = [max(1, len(s)) for s in sequences]
-            classes = np.concatenate([s if len(s) else np.zeros(1, "u1") for s in sequences])
-            first = _first(lengths)
-            toxic = marginals(classes, first, model)
-            score = 1 / (1 + np.exp(-_summary(classes, first, toxic) @ model.score))
+            score, toxic, lengths = _score_texts(texts, model)
             found: list[list[dict]] = [[] for _ in texts]
             ends = np.cumsum(lengths)
             for i in sorted(set(np.searchsorted(ends, np.flatnonzero(toxic > 0.5), "right").tolist())) if spans else ():
