@@ -21,7 +21,8 @@ _WORDS = re.compile(r"\S+")
 _STEP = 64  # slices of documents begin and end at multiples, so that many partners ask for the same slice
 _HOLD = 1_000_000
 _PLACE = 28  # bits for a shingle's position; the rest of a sort value is hash
-_WINDOW = pa.struct([("doc", pa.int64()), ("l", pa.int32()), ("c", pa.int32()), ("r", pa.int32())])
+# A window: its document, the places of its minimum (high half) and its left end in one number, its right end.
+_WINDOW = pa.struct([("doc", pa.int64()), ("lc", pa.int64()), ("r", pa.int32())])
 
 
 @lru_cache(maxsize=1)
@@ -100,17 +101,17 @@ def compact_windows(hashes: np.ndarray, seed: int, width: int) -> tuple[np.ndarr
 def _emit(held: list[np.ndarray]) -> pa.RecordBatch:
     """One row per key, the smallest document's window; the windows of others are listed in ``more``."""
     rows = np.concatenate(held, 1)
-    rows = rows[:, np.lexsort((rows[3], rows[1], rows[0]))]
+    rows = rows[:, np.lexsort((rows[2], rows[1], rows[0]))]
     first = np.flatnonzero(np.diff(rows[0], prepend=rows[0][0] - 1))
     count = np.diff(np.append(first, rows.shape[1]))
     rest = np.ones(rows.shape[1], bool)
     rest[first] = False
-    _, doc, left, at, right = rows[:, rest]
-    windows = pa.StructArray.from_arrays([pa.array(doc), *(pa.array(x.astype("i4")) for x in (left, at, right))], fields=list(_WINDOW))
+    _, doc, place, right = rows[:, rest]
+    windows = pa.StructArray.from_arrays([pa.array(doc), pa.array(place), pa.array(right.astype("i4"))], fields=list(_WINDOW))
     offsets = pa.array(np.concatenate([[0], np.cumsum(count - 1)]).astype("i4"), mask=np.append(count == 1, False))
-    key, doc, left, at, right = rows[:, first]
-    columns = [pa.array(key), pa.array(doc), *(pa.array(x.astype("i4")) for x in (left, at, right)), pa.ListArray.from_arrays(offsets, windows)]
-    return pa.RecordBatch.from_arrays(columns, ["key", "doc", "l", "c", "r", "more"])
+    key, doc, place, right = rows[:, first]
+    columns = [pa.array(key), pa.array(doc), pa.array(place), pa.array(right.astype("i4")), pa.ListArray.from_arrays(offsets, windows)]
+    return pa.RecordBatch.from_arrays(columns, ["key", "doc", "lc", "r", "more"])
 
 
 def _find_windows(docs: DataFrame, key: str, text: str, width: int, hashes: int) -> DataFrame:
@@ -123,7 +124,7 @@ def _find_windows(docs: DataFrame, key: str, text: str, width: int, hashes: int)
                 left, at, right = compact_windows(shingles, k + 1, width)
                 # The low bits tell the hash functions apart.
                 name = (shingles[at] & np.uint64(0xFFFFFFFFFFFFFFF0) | np.uint64(k)).view("i8")
-                held.append(np.stack([name, owner[at], left - start[at], at - start[at], right - start[at]]))
+                held.append(np.stack([name, owner[at], (at - start[at] << 32) + left - start[at], right - start[at]]))
                 size += len(at)
             if size >= _HOLD:
                 yield _emit(held)
@@ -131,7 +132,7 @@ def _find_windows(docs: DataFrame, key: str, text: str, width: int, hashes: int)
         if size:
             yield _emit(held)
 
-    fields = "key long, doc long, l int, c int, r int, more array<struct<doc: long, l: int, c: int, r: int>>"
+    fields = "key long, doc long, lc long, r int, more array<struct<doc: long, lc: long, r: int>>"
     return docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(run, fields)
 
 
@@ -179,19 +180,20 @@ def repeated_passages(
     windows = _find_windows(docs, key, text, width, hashes)
 
     # Each key's first window; the others link to it.
-    first = F.first(F.struct("doc", "l", "c", "r")).over(Window.partitionBy("key").orderBy("doc", "c"))
-    own = F.array(F.struct("doc", "l", "c", "r"))
+    first = F.first(F.struct("doc", "lc", "r")).over(Window.partitionBy("key").orderBy("doc", "lc"))
+    own = F.array(F.struct("doc", "lc", "r"))
     links = (
         windows.withColumn("to", first)
         .where("more IS NOT NULL OR doc <> to.doc")
         .select("key", "to", F.explode(F.when(F.col("more").isNull(), own).otherwise(F.concat(own, "more"))).alias("w"))
         .where("w.doc <> to.doc")
     )
-    before, after = F.least(F.expr("w.c - w.l"), F.expr("to.c - to.l")), F.least(F.expr("w.r - w.c"), F.expr("to.r - to.c"))
+    at, to = F.shiftright("w.lc", 32), F.shiftright("to.lc", 32)
+    before = F.least(at - F.expr("w.lc & 4294967295"), to - F.expr("to.lc & 4294967295"))
+    after = F.least(F.col("w.r") - at, F.col("to.r") - to)
     links = links.select(
         F.col("w.doc").alias("doc"), F.col("to.doc").alias("source"), F.expr("1 << cast(key & 15 AS int)").alias("hash"),
-        (F.col("w.c") - before).alias("a"), (F.col("w.c") + after).alias("b"),
-        (F.col("to.c") - before).alias("x"), (F.col("to.c") + after).alias("y"),
+        (at - before).alias("a"), (at + after).alias("b"), (to - before).alias("x"), (to + after).alias("y"),
     )
 
     # Overlapping stretches of one pair of documents become one candidate.
