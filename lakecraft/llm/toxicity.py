@@ -7,10 +7,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.texts import map_texts
+from lakecraft.llm.texts import map_texts, text_batches
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BLOCK = 128
@@ -191,8 +192,10 @@ def without_toxic(docs: DataFrame, model: ChainModel, text: str = "text") -> Dat
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        kept = [_score_texts([t or ""], model)[0][0] < 0.5 if t else True for t in texts]
-        return pd.Series(kept, dtype="bool")
+        column = pa.Array.from_pandas(texts, type=pa.string())
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(column))), column], ["row", "text"])
+        scores = [_score_texts(part, model)[0] for _, part in text_batches([batch])]
+        return pd.Series(np.concatenate([*scores, []]) < 0.5)
 
     return docs.where(clean(text))
 
