@@ -1,10 +1,10 @@
-"""Uniform, reproducible draws over rows, keyed on physical row positions.
+"""Uniform, reproducible draws over rows, keyed on what the rows hold.
 
-A file scan exposes each row's position as ``_metadata.file_path`` and
-``_metadata.row_index``. Draws hashed from the seed and that position are
-independent of partitioning and task retries, treat exact copies of a row
-as the distinct rows they are, and need no hashing of wide rows. Other
-DataFrames can pass any columns that identify their rows.
+A row is named by a hash of its values and a number among the rows equal to
+it. Draws hashed from the seed and that name do not depend on files,
+partitioning or task retries, and exact copies of a row still count as the
+distinct rows they are. DataFrames with columns that identify their rows can
+pass those instead.
 """
 
 from __future__ import annotations
@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 
 from lakecraft.functions.random import uniform
 
-POSITION = ("_pos_file", "_pos_row")
+POSITION = ("_row_hash", "_row_copy")
 
 
 def with_position(df: DataFrame) -> DataFrame:
-    """Add the row's file and index within the file; ``df`` must be a plain file scan."""
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias(POSITION[0]),
-        F.col("_metadata.row_index").alias(POSITION[1]),
+    """Add a hash of the row's values and its number among equal rows.
+
+    Equal rows are interchangeable, so they are counted, with partial counts
+    before the shuffle, and then numbered.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.select(
+        *df.columns,
+        F.xxhash64(*df.columns).alias(POSITION[0]),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias(POSITION[1]),
     )
 
 

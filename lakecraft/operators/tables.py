@@ -21,23 +21,21 @@ class OverwriteOwnInputError(RuntimeError):
     """The target of an overwrite holds files that the query reads."""
 
 
-def _norm(uri: str) -> str:
-    p = uri
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    while p.startswith("//"):
-        p = p[1:]
-    return p.rstrip("/")
+def _qualified(spark: SparkSession, location: str, escaped: bool) -> tuple[str, str | None, str]:
+    """(scheme, authority, path) of a location on its own or the default file system; ``escaped`` for URIs."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(location) if escaped else location)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return uri.getScheme(), uri.getAuthority(), uri.getPath().rstrip("/")
 
 
 def guard_overwrite(df: DataFrame, target: str) -> None:
     """Refuse, before anything is deleted, a target that holds ``df``'s input."""
-    t = _norm(target)
+    spark = df.sparkSession
+    *store, folder = _qualified(spark, target, False)
     for f in df.inputFiles():
-        n = _norm(f)
-        if n == t or n.startswith(t + "/"):
+        *own, path = _qualified(spark, f, True)
+        if own == store and (path + "/").startswith(folder + "/"):
             raise OverwriteOwnInputError(
                 f"refusing to overwrite {target}: it holds input file {f}"
             )

@@ -255,6 +255,55 @@ def table_lifecycle(spark: SparkSession, root: str, namespace: str = "lakecraft_
     return spark.table(name)
 
 
+def partition_recover(spark: SparkSession, root: str) -> DataFrame:
+    """Closed airports written as files into type=closed outside the table, then recovered."""
+    df = airports(spark, root)
+    path = new_folder(spark, "airports_recover")
+    schema = partition_schema(("type",))
+    tables.write_partitioned(df.where(~(F.col("type") == "closed") | F.col("type").isNull()), path, ["type"], COLUMNS)
+    name = new_table_name("airports_by_type")
+    tables.create_external_table(spark, name, tables.schema_ddl(schema), path, partition_by=("type",))
+    tables.recover_partitions(spark, name)
+    closed = df.where(F.col("type") == "closed").drop("type")
+    closed.write.mode("append").parquet(f"{path}/type=closed")
+    if spark.table(name).where(F.col("type") == "closed").limit(1).count():
+        raise AssertionError("rows written outside the table are visible before recovery")
+    tables.recover_partitions(spark, name)
+    tables.recover_partitions(spark, name)
+    return spark.table(name).select("id", "ident", "name", "iso_country", "type")
+
+
+#: Literal corrections (id, type, name); None keeps the old value.
+CORRECTIONS = (
+    (1, "closed", None),
+    (2, None, 'North, "Old" Field'),
+    (3, "heliport", "Новый Аэродром"),
+    (-1, "small_airport", "New Strip"),
+)
+
+
+def apply_corrections(spark: SparkSession, root: str, corrections=CORRECTIONS) -> DataFrame:
+    """The stored airport table after literal corrections of type and name; ids it lacks become new rows.
+
+    The corrections are appended to a small typed table first. The corrected rows go to a new folder, to
+    which the table then points, so the rows being read are never overwritten.
+    """
+    small, large = new_table_name("corrections"), new_table_name("airports")
+    spark.sql(f"CREATE TABLE {small} (id BIGINT, type STRING, name STRING) USING parquet LOCATION '{new_folder(spark, 'corrections')}'")
+    tables.insert_values(spark, small, corrections)
+    tables.reload_table(spark, airports(spark, root), large, path=new_folder(spark, "airports_stored"))
+    fixes = spark.table(small).select("id", F.col("type").alias("_type"), F.col("name").alias("_name"))
+    stored = spark.table(large)
+    changed = stored.join(F.broadcast(fixes), "id", "left")  # one row per literal
+    known = [F.coalesce(f"_{c}", c).alias(c) if c in ("type", "name") else F.col(c) for c in COLUMNS]
+    missing = fixes.join(stored.select("id"), "id", "left_anti")
+    added = [F.col(f"_{c}").alias(c) if c in ("type", "name") else F.col(c) if c == "id" else F.lit(None).cast("string").alias(c) for c in COLUMNS]
+    tables.reload_table(spark, changed.select(known).union(missing.select(added)), large + "_new", path=new_folder(spark, "airports_corrected"))
+    spark.sql(f"DROP TABLE {large}")
+    spark.sql(f"ALTER TABLE {large}_new RENAME TO {large}")
+    return spark.table(large)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 TYPE_OVERVIEW_SQL = """
@@ -338,3 +387,12 @@ SELECT id, ident, type, name, latitude_deg, longitude_deg, elevation_ft, contine
        wikipedia_link, keywords
 FROM airport_codes
 """
+
+APPLY_CORRECTIONS_SQL = """
+WITH c(id, type, name) AS (
+  VALUES (1, 'closed', NULL), (2, NULL, 'North, "Old" Field'), (3, 'heliport', 'Новый Аэродром'), (-1, 'small_airport', 'New Strip'))
+SELECT a.* REPLACE (coalesce(c.type, a.type) AS type, coalesce(c.name, a.name) AS name)
+FROM airport_codes a LEFT JOIN c ON a.id = c.id
+UNION ALL BY NAME
+SELECT CAST(id AS BIGINT) AS id, type, name FROM c WHERE id NOT IN (SELECT id FROM airport_codes WHERE id IS NOT NULL)
+"""

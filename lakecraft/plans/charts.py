@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecraft.functions.dates import in_year, in_years
 from lakecraft.operators import tables
 from lakecraft.operators.joins import spread_join
 from lakecraft.operators.numbering import number_rows
+from lakecraft.operators.positional import zip_by_position
 from lakecraft.sources import read_table
 from lakecraft.workspace import new_folder
 
@@ -185,6 +186,21 @@ def year_slice(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     return charts(spark, root).where(in_year("date", year)).withColumn("year", F.lit(year))
 
 
+def zip_years(spark: SparkSession, root: str, year_a: int = 2020, year_b: int = 2021) -> DataFrame:
+    """The i-th most streamed entry of one year beside the i-th of another; the shorter side ends in NULLs."""
+    ties = ("date", "chart", "rank", "region")
+    copied = ("date", "region", "artist", "title", "streams")
+
+    def side(year: int, mark: str) -> tuple[DataFrame, list[Column]]:
+        rows = read_table(spark, root, "chart_rows").where(in_year("date", year))
+        named = rows.select(*[F.col(c).alias(f"{c}_{mark}") for c in dict.fromkeys(copied + ties)])
+        return named, [F.desc_nulls_last(f"streams_{mark}"), *[F.asc(f"{c}_{mark}") for c in ties]]
+
+    (left, left_order), (right, right_order) = side(year_a, "a"), side(year_b, "b")
+    zipped = zip_by_position(left, right, left_order, right_order)
+    return zipped.select("position", *[f"{c}_a" for c in copied], *[f"{c}_b" for c in copied])
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _BUSIEST_REGION = """(SELECT region FROM chart_rows WHERE region IS NOT NULL
@@ -251,3 +267,16 @@ YEAR_SLICE_SQL = """
 SELECT *, CAST(2021 AS INTEGER) AS year FROM chart_rows
 WHERE date >= DATE '2021-01-01' AND date < DATE '2022-01-01'
 """
+
+_RANKED_ROWS = """
+SELECT date, region, artist, title, streams,
+       row_number() OVER (ORDER BY streams DESC NULLS LAST, date, chart, rank, region) AS position
+FROM chart_rows WHERE year(date) = {year}
+"""
+
+ZIP_YEARS_SQL = f"""
+SELECT coalesce(a.position, b.position) AS position,
+       a.date AS date_a, a.region AS region_a, a.artist AS artist_a, a.title AS title_a, a.streams AS streams_a,
+       b.date AS date_b, b.region AS region_b, b.artist AS artist_b, b.title AS title_b, b.streams AS streams_b
+FROM ({_RANKED_ROWS.format(year=2020)}) a FULL JOIN ({_RANKED_ROWS.format(year=2021)}) b ON a.position = b.position
+"""

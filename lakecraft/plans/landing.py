@@ -28,7 +28,7 @@ from lakecraft.sources.delimited import (
 )
 from lakecraft.sources.files import file_lengths
 from lakecraft.sources.lines import read_lines
-from lakecraft.workspace import new_table_name
+from lakecraft.workspace import new_table_name, work_root
 
 # Kinds of landed delimited files, by path prefix: (columns, separator, header line).
 KINDS: Mapping[str, tuple[Columns, str, bool]] = {
@@ -55,6 +55,7 @@ def load_delimited(
     Reruns replace the table's files and drop and recreate its definition,
     so one copy remains; dropping the table leaves the files.
     """
+    tables.guard_overwrite(spark.read.option("recursiveFileLookup", "true").text(folder), table_path)
     rows = parse_delimited(read_lines(spark, folder), columns, sep, header)
     tables.overwrite(rows, table_path, fmt="parquet")
     name = table_name or new_table_name("landed")
@@ -84,7 +85,13 @@ def validate_landed(
     The report and the rejected lines (path, line number, verdict, text) are
     written to the given folders.
     """
-    lines = read_lines(spark, landing)
+    return validate_lines(read_lines(spark, landing), report_path, rejects_path, kinds)
+
+
+def validate_lines(lines: DataFrame, report_path: str, rejects_path: str, kinds: Mapping[str, tuple[Columns, str, bool]] = KINDS) -> DataFrame:
+    """``validate_landed`` on a (path, line_no, line) table."""
+    spark = lines.sparkSession
+    work_root(spark)
     # One pass: each line's kind comes from its path, and its verdict from that kind's rules.
     verdict = None
     known = F.lit(False)
@@ -93,7 +100,7 @@ def validate_landed(
         rule = line_verdict(F.col("line"), F.col("line_no"), columns, sep, header)
         verdict = F.when(is_kind, rule) if verdict is None else verdict.when(is_kind, rule)
         known = known | is_kind
-    verdicts = lines.where(known).withColumn("verdict", verdict)
+    verdicts = lines.where(known).select("path", "line_no", "line", verdict.alias("verdict")).checkpoint()
     verdicts.where(F.col("verdict").isin("short", "long", "bad")).select(
         "path", "line_no", "verdict", "line"
     ).write.mode("overwrite").parquet(rejects_path)
@@ -112,8 +119,12 @@ def validate_landed(
 
 def file_sizes(spark: SparkSession, landing: str, replication: DataFrame) -> DataFrame:
     """Bytes per file from the listing (content is not read), raw and replicated."""
-    listing = file_lengths(spark, landing)
-    return listing.join(replication, "path").select(
+    return replicated(file_lengths(spark, landing).join(replication, "path", "left"))
+
+
+def replicated(files: DataFrame) -> DataFrame:
+    """(path, bytes, replication) with the bytes that all copies take."""
+    return files.select(
         "path",
         "bytes",
         "replication",
@@ -123,7 +134,11 @@ def file_sizes(spark: SparkSession, landing: str, replication: DataFrame) -> Dat
 
 def dataset_sizes(spark: SparkSession, landing: str, replication: DataFrame) -> DataFrame:
     """Files, bytes and replicated bytes per directory (files directly in it)."""
-    sizes = file_sizes(spark, landing, replication)
+    return directory_totals(file_sizes(spark, landing, replication))
+
+
+def directory_totals(sizes: DataFrame) -> DataFrame:
+    """``dataset_sizes`` from the sizes of single files."""
     directory = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
     return sizes.groupBy(directory.alias("directory")).agg(
         F.count(F.lit(1)).alias("files"),
@@ -138,7 +153,11 @@ def first_words(spark: SparkSession, landing: str) -> DataFrame:
     A ``min_by`` over (word, line number) combined map-side; a byte-order
     mark belongs to the word.
     """
-    lines = read_lines(spark, landing)
+    return words_of(read_lines(spark, landing))
+
+
+def words_of(lines: DataFrame) -> DataFrame:
+    """``first_words`` of a (path, line_no, line) table."""
     word = first_ascii_word(F.col("line"))
     return lines.groupBy("path").agg(
         F.min_by(word, F.when(word.isNotNull(), F.col("line_no"))).alias("first_word")
@@ -152,15 +171,24 @@ def _stamp(at: dt.datetime):
 
 def content_log(spark: SparkSession, landing: str, logged_at: dt.datetime) -> DataFrame:
     """One record per file: the given timestamp and the file's first word."""
-    return first_words(spark, landing).select("path", _stamp(logged_at).alias("logged_at"), "first_word")
+    return log_words(first_words(spark, landing), logged_at)
+
+
+def log_words(words: DataFrame, logged_at: dt.datetime) -> DataFrame:
+    """``content_log`` from the files' first words."""
+    return words.select("path", _stamp(logged_at).alias("logged_at"), "first_word")
 
 
 def manifest(
     spark: SparkSession, landing: str, replication: DataFrame, logged_at: dt.datetime, log_path: str
 ) -> DataFrame:
     """Sizes joined to contents by path, with a formatted log line; the log is written as text."""
-    words = first_words(spark, landing)
-    sizes = file_sizes(spark, landing, replication)
+    return write_manifest(file_sizes(spark, landing, replication), first_words(spark, landing), logged_at, log_path)
+
+
+def write_manifest(sizes: DataFrame, words: DataFrame, logged_at: dt.datetime, log_path: str) -> DataFrame:
+    """``manifest`` from the files' sizes and first words."""
+    spark = sizes.sparkSession
     stamp = _stamp(logged_at)
     rows = sizes.join(words, "path", "left").select(
         "path",
@@ -195,7 +223,7 @@ def read_pairs(spark: SparkSession, dataset: str) -> DataFrame:
 
 def pairs_table(spark: SparkSession, folder: str, name: str | None = None) -> str:
     """Declare the landed pair files as a session table with the pair schema."""
-    view = name or new_table_name("test_tab")
+    view = name or new_table_name("landed_pairs")
     read_pairs(spark, folder).createOrReplaceTempView(view)
     return view
 

@@ -268,6 +268,17 @@ def landing_lag(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def insert_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """A target holding all pickups is overwritten with the rows that have a zone, as ORC."""
+    src = pickups(spark, root)
+    target = new_folder(spark, "pickups_target")
+    src.write.mode("errorifexists").parquet(target)
+    result = src.where(F.col("locationid").isNotNull())
+    tables.overwrite(result, target, fmt="orc", compression="zlib")
+    tables.overwrite(result, target, fmt="orc", compression="zlib")
+    return spark.read.schema(SCHEMA).orc(target)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 COUNTS_SQL = """
@@ -303,3 +314,8 @@ SELECT CAST(landed_at AS DATE) AS landed_on, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE src_file LIKE '%-resend%') AS BIGINT) AS resent_rows
 FROM pickups GROUP BY 1
 """
+
+INSERT_OVERWRITE_SQL = """
+SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid, landed_at, src_file
+FROM pickups WHERE locationid IS NOT NULL
+"""

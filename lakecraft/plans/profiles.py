@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.operators.keyed import latest
+from lakecraft.plans.cells import TO_ROWS_SQL, to_rows
 from lakecraft.sources import read_table
 from lakecraft.workspace import new_folder
 
@@ -60,6 +61,20 @@ def snapshot_as_of(spark: SparkSession, root: str, at: dt.datetime = AS_OF) -> D
     return snapshot(writes(spark, root).where(F.col("ts") <= bound))
 
 
+def users_unified(spark: SparkSession, root: str) -> DataFrame:
+    """The current users of the keyed store and of the wide-column store, stacked in one typed table."""
+    contact = ("email", "phone", "bio")
+    keyed = upsert_snapshot(spark, root).select(
+        F.lit("profiles").alias("store"), F.col("id").cast("string").alias("user_key"), "name", "age", *[F.lit(None).cast("string").alias(c) for c in contact]
+    )
+    age = F.regexp_replace("age", r"\A\s+|\s+\z", "")
+    number = F.when(age.rlike(r"\A-?[0-9]+\z"), age.try_cast("int"))
+    wide = to_rows(spark, root).select(F.lit("cells").alias("store"), F.col("row_key").alias("user_key"), "name", number.alias("age"), *contact)
+    table = new_folder(spark, "users_unified")
+    keyed.unionAll(wide).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 SNAPSHOT_SQL = """
@@ -80,3 +95,12 @@ SELECT id, name, age, ts, seq FROM (
   FROM profile_writes WHERE ts <= TIMESTAMP '2022-07-01 00:00:00')
 WHERE rn = 1
 """
+
+USERS_UNIFIED_SQL = f"""
+SELECT 'profiles' AS store, CAST(id AS VARCHAR) AS user_key, name, age, NULL::VARCHAR AS email, NULL::VARCHAR AS phone, NULL::VARCHAR AS bio
+FROM ({SNAPSHOT_SQL})
+UNION ALL
+SELECT 'cells', row_key, name,
+       CASE WHEN regexp_full_match(trim(age, E' \\t\\n\\r'), '-?[0-9]+') THEN TRY_CAST(trim(age, E' \\t\\n\\r') AS INTEGER) END, email, phone, bio
+FROM ({TO_ROWS_SQL})
+"""

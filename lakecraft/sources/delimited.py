@@ -55,9 +55,9 @@ PICKUP_COLUMNS: Columns = [
 PAIR_COLUMNS: Columns = [("col_1", "int"), ("col_2", "int")]
 
 NULL_TOKEN = "\\N"
-_INTEGER = r"^[+-]?[0-9]+$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 _TYPES = {
@@ -103,7 +103,7 @@ def typed_field(raw: Column, type_name: str) -> Column:
     if t in ("double", "float") or t.startswith("decimal"):
         return F.when(value.rlike(_DECIMAL), _try_cast(value, t))
     if t == "date":
-        return F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _try_cast(value, t))
+        return F.when(value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), _try_cast(value, t))
     return _try_cast(value, t)
 
 

@@ -30,7 +30,7 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a stream that appends newly landed files' rows to ``table``."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.load(source).select(

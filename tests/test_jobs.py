@@ -114,12 +114,12 @@ def test_manifest_of_three_tiny_files(spark, scratch):
     _files(scratch, {"/d/a": "Hello,\n", "/d/b": "hdfs\n", "/d/c": "!\n"})
     repl = spark.createDataFrame([("/d/a", 2), ("/d/b", 2), ("/d/c", 2)], "path STRING, replication INT")
     at = dt.datetime(2024, 1, 2, 3, 4, 5)
-    got = {r.path: r for r in landing.manifest(spark, scratch, repl, at, f"{scratch}/log").collect()}
+    got = {r.path: r for r in landing.manifest(spark, scratch, repl, at, f"{scratch}-log").collect()}
     assert {p: (r.bytes, r.replicated_bytes, r.first_word) for p, r in got.items()} == {
         "/d/a": (7, 14, "Hello,"), "/d/b": (5, 10, "hdfs"), "/d/c": (2, 4, "!")
     }
     assert got["/d/a"].log_line == "2024-01-02 03:04:05 14      Hello,"
-    text = sorted(spark.read.text(f"{scratch}/log").collect())
+    text = sorted(spark.read.text(f"{scratch}-log").collect())
     assert len(text) == 3
     sizes = landing.dataset_sizes(spark, scratch, repl).collect()
     assert [tuple(r) for r in sizes] == [("/d", 3, 14, 28)]

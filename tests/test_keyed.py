@@ -6,7 +6,7 @@ from lakecraft.operators.keyed import latest, newest_versions, to_cells
 from lakecraft.plans import cells, profiles, streams
 from tests.conftest import write_tables
 
-# Five made-up user writes, in write order; id 2 is written twice.
+# Five golden user writes, in write order; id 2 is written twice.
 USER_WRITES = [
     (1, 1, "Misha", 30),
     (2, 2, "Masha", 25),

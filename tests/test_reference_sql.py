@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from lakecraft.plans import airports, cells, charts, lines, pickups, profiles, streams
+from lakecraft.plans import airports, cells, charts, landed, lines, pickups, profiles, streams
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -54,6 +54,21 @@ CASES = [
     (lines.scan_raw_lines, lines.SCAN_RAW_LINES_SQL),
     (streams.pickups_stream_base_counts, streams.BASE_COUNTS_SQL),
     (streams.profiles_stream_upsert, profiles.SNAPSHOT_SQL),
+    (profiles.users_unified, profiles.USERS_UNIFIED_SQL),
+    (airports.apply_corrections, airports.APPLY_CORRECTIONS_SQL),
+    (airports.partition_recover, airports.PARTITION_RECOVER_SQL),
+    (pickups.insert_overwrite, pickups.INSERT_OVERWRITE_SQL),
+    (charts.zip_years, charts.ZIP_YEARS_SQL),
+    (landed.airports_load, landed.AIRPORTS_LOAD_SQL),
+    (landed.pickups_load, landed.PICKUPS_LOAD_SQL),
+    (landed.file_validation, landed.LANDED_FILE_VALIDATION_SQL),
+    (landed.file_sizes, landed.FILE_SIZES_SQL),
+    (landed.dataset_sizes, landed.DATASET_SIZES_SQL),
+    (landed.file_content_log, landed.FILE_CONTENT_LOG_SQL),
+    (landed.file_manifest, landed.FILE_MANIFEST_SQL),
+    (landed.script_transform_sum, landed.SCRIPT_TRANSFORM_SUM_SQL),
+    (landed.append_rows, landed.APPEND_ROWS_SQL),
+    (landed.pickups_stream_ingest, landed.PICKUPS_STREAM_INGEST_SQL),
     (streams.cells_stream_latest, cells.STREAM_LATEST_SQL),
 ]
 
