@@ -18,7 +18,7 @@ from lakecraft.workspace import new_folder, work_root
 
 SHINGLE = 5
 _WORDS = re.compile(r"\S+")
-_STEP = 64  # slices of documents begin and end at multiples, so that many partners ask for the same slice
+_STEP = 32  # slices of documents begin and end at multiples, so that many partners ask for the same slice
 _HOLD = 1_000_000
 _PLACE = 28  # bits for a shingle's position; the rest of a sort value is hash
 # A window: its document, the places of its minimum (high half) and its left end in one number, its right end.
@@ -136,6 +136,17 @@ def _find_windows(docs: DataFrame, key: str, text: str, width: int, hashes: int)
     return docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(run, fields)
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The top three bytes of each hash, enough to compare the few thousand shingles of two stretches."""
+    return np.ascontiguousarray(hashes.view("u1").reshape(-1, 8)[:, 5:]).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 3, 4), "u1")
+    out[:, :3] = np.frombuffer(packed, "u1").reshape(-1, 3)
+    return out.view("u4").ravel()
+
+
 def _best_run(match: np.ndarray) -> tuple[int, int]:
     """The run (start, end) that gains most when a match counts 1 and a miss takes 4."""
     total = np.cumsum(np.concatenate([[0], np.where(match, 1, -4)]))
@@ -226,7 +237,7 @@ def repeated_passages(
         for batch in batches:
             rows = []
             for doc, source, a, mine, theirs in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                for start, end, alike in alike_runs(np.frombuffer(mine, "u4"), np.frombuffer(theirs, "u4"), width, similarity):
+                for start, end, alike in alike_runs(_unpacked(mine), _unpacked(theirs), width, similarity):
                     rows.append((doc, a * _STEP + start, a * _STEP + end + SHINGLE - 1, source, alike))
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -244,9 +255,9 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc, text, parts in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("parts")):
             shingles, _ = shingle_hashes([text.as_py() or ""])
-            short = (shingles[: max(0, len(shingles) - SHINGLE + 1)] >> np.uint64(32)).astype("u4")
+            whole = shingles[: max(0, len(shingles) - SHINGLE + 1)]
             a, b = (np.array([p[c] for p in parts.as_py()]) for c in ("a", "b"))
-            cut = [short[i * _STEP : j * _STEP].tobytes() for i, j in zip(a, b)]
+            cut = [_packed(whole[i * _STEP : j * _STEP]) for i, j in zip(a, b)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc] * len(a), pa.int64()), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(cut, pa.binary())],
                 ["doc", "a", "b", "shingles"],
