@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -27,7 +28,8 @@ def _piece_ids(path: str) -> PieceMemo:
     tokenizer = Tokenizer.from_file(path)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("ids are kept in 16 bits; this vocabulary is larger")
-    return PieceMemo(lambda p: (np.array(e.ids, "<u2").tobytes() for e in tokenizer.encode_batch_fast(p, add_special_tokens=False)))
+    # Encoding is by far the dearest step, so more pieces are remembered than elsewhere: about 250 MB a worker.
+    return PieceMemo(lambda p: (array("H", e.ids).tobytes() for e in tokenizer.encode_batch_fast(p, add_special_tokens=False)), 1_200_000)
 
 
 @lru_cache(maxsize=1)
