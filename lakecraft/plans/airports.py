@@ -11,7 +11,7 @@ from lakecraft.operators.sampling import pick_per_pattern, with_position
 from lakecraft.operators import tables
 from lakecraft.sources import read_table
 from lakecraft.sources.delimited import AIRPORT_COLUMNS, schema_of
-from lakecraft.sources.formats import read_text_table, write_text_table
+from lakecraft.sources.formats import write_text_table
 from lakecraft.workspace import new_folder, new_table_name
 
 COLUMNS = [n for n, _ in AIRPORT_COLUMNS]
@@ -76,14 +76,25 @@ def partition_audit(spark: SparkSession, root: str) -> DataFrame:
     path = new_folder(spark, "airports_text_by_type_country")
     data = tables.bind_by_name(airports(spark, root), tables.partitioned_layout(COLUMNS, keys))
     write_text_table(data, path, partition_by=keys)
-    schema = partition_schema(keys)
-    counted = tables.count_partitions(read_text_table(spark, path, schema, keys), keys, "rows_counted")
-    physical = (
-        spark.read.schema("value STRING, type STRING, iso_country STRING")
-        .option("lineSep", "\n")
-        .text(path)
+    table = new_table_name("airports_text")
+    tables.create_external_table(spark, table, "value STRING, type STRING, iso_country STRING", path, fmt="text", partition_by=keys)
+    tables.recover_partitions(spark, table)
+    return audit_partitions(spark, table, path)
+
+
+def audit_partitions(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Per (type, iso_country): rows that the catalog table returns vs newline-terminated lines in the files at ``path``.
+
+    A folder that the table does not know, or a last line without its newline, gives ``match`` = false.
+    """
+    keys = ["type", "iso_country"]
+    counted = tables.count_partitions(spark.table(table), keys, "rows_counted")
+    scanned = spark.read.schema("value STRING, type STRING, iso_country STRING").option("lineSep", "\n").text(path)
+    files = scanned.groupBy(*keys, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes")
     )
-    on_disk = tables.count_partitions(physical, keys, "lines_on_disk")
+    whole = F.col("lines") - (F.col("bytes") > F.col("size")).cast("int")
+    on_disk = files.groupBy(*keys).agg(F.sum(whole).alias("lines_on_disk"))
     joined = counted.alias("c").join(
         on_disk.alias("d"),
         F.col("c.type").eqNullSafe(F.col("d.type")) & F.col("c.iso_country").eqNullSafe(F.col("d.iso_country")),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakecraft.operators import tables
 from lakecraft.operators.sampling import POSITION, sample_n, with_position
 from lakecraft.plans import landing
+from lakecraft.plans.airports import audit_partitions
 from lakecraft.sources.delimited import typed_field
 from lakecraft.sources.formats import read_text_table, write_text_table
 from lakecraft.sources.lines import read_lines, strip_cr
@@ -75,3 +76,21 @@ def test_text_table_keeps_odd_values(spark, scratch):
 def test_only_one_carriage_return_is_dropped(spark):
     row = spark.createDataFrame([("abc\r\r", "12\r")], "a string, b string").select(strip_cr("a"), typed_field(F.col("b"), "int")).first()
     assert tuple(row) == ("abc\r", None)
+
+
+def test_partition_audit_sees_what_the_table_misses(spark, scratch):
+    def put(kind, country, text):
+        os.makedirs(f"{scratch}/type={kind}/iso_country={country}")
+        with open(f"{scratch}/type={kind}/iso_country={country}/a.txt", "w") as f:
+            f.write(text)
+
+    put("a", "X", "one\ntwo\n")
+    put("a", "Y", "one\ntwo")
+    tables.create_external_table(
+        spark, "audited", "value STRING, type STRING, iso_country STRING", scratch, fmt="text", partition_by=["type", "iso_country"]
+    )
+    tables.recover_partitions(spark, "audited")
+    put("b", "X", "one\n")
+    got = {(r.type, r.iso_country): (r.rows_counted, r.lines_on_disk, r.match) for r in audit_partitions(spark, "audited", scratch).collect()}
+    spark.sql("DROP TABLE audited")
+    assert got == {("a", "X"): (2, 2, True), ("a", "Y"): (2, 1, False), ("b", "X"): (None, 1, False)}
