@@ -71,10 +71,14 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _codec(path: str, pattern: str):
     ranks, split = read_ranks(path), regex.compile(pattern)
 
+    @lru_cache(maxsize=300_000)
+    def word_ids(word: str) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in merge_pairs(word.encode(), ranks))
+
     def encode(piece: str) -> bytes:
-        return np.array([i for word in split.findall(piece) for i in merge_pairs(word.encode(), ranks)], "<u4").tobytes()
+        return b"".join(map(word_ids, split.findall(piece)))
 
-    return PieceMemo(lambda pieces: map(encode, pieces), limit=500_000), {i: token for token, i in ranks.items()}
+    return PieceMemo(lambda pieces: map(encode, pieces), limit=900_000), {i: token for token, i in ranks.items()}
 
 
 def encode_texts(
