@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,6 +17,7 @@ from lakecraft.llm.texts import PieceMemo, map_texts
 from lakecraft.workspace import new_folder, work_root
 
 _DIMENSIONS, _BITS = 4, 12
+_MARK = "\0 \0"
 
 
 @lru_cache(maxsize=2)
@@ -26,10 +26,19 @@ def _piece_ids(path: str) -> PieceMemo:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    # One call for many pieces costs less than many short ones. No piece can hold the mark: white space only begins a piece.
+    tokenizer.add_special_tokens([_MARK])
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("ids are kept in 16 bits; this vocabulary is larger")
+    mark = tokenizer.token_to_id(_MARK)
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        ids = np.array(tokenizer.encode_batch_fast([_MARK.join(pieces)], add_special_tokens=False)[0].ids, "<u2")
+        ends, held = [*(2 * np.flatnonzero(ids == mark)).tolist(), 2 * len(ids)], ids.tobytes()
+        return (held[start:end] for start, end in zip([0, *(end + 2 for end in ends)], ends))
+
     # Encoding is by far the dearest step, so more pieces are remembered than elsewhere: about 250 MB a worker.
-    return PieceMemo(lambda p: (array("H", e.ids).tobytes() for e in tokenizer.encode_batch_fast(p, add_special_tokens=False)), 1_200_000)
+    return PieceMemo(encode, 1_200_000)
 
 
 @lru_cache(maxsize=1)
