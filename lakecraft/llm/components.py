@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecraft.workspace import work_root
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links that join the same ids as ``a`` - ``b``: each id but the smallest of its group, and that smallest one."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = ends.reshape(2, -1)
+    low = np.arange(len(ids))
+    while True:
+        least = np.minimum(low[one], low[two])
+        new = low.copy()
+        np.minimum.at(new, low[one], least)
+        np.minimum.at(new, low[two], least)
+        new = new[new]
+        if (new == low).all():
+            far = low != np.arange(len(ids))
+            return ids[far], ids[low[far]]
+        low = new
+
+
 def components(links: DataFrame, max_rounds: int = 40) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b), component being the smallest id reachable.
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.components import with_component
+from lakecraft.llm.components import stars, with_component
 from lakecraft.llm.texts import map_texts
 from lakecraft.workspace import work_root
 
@@ -120,8 +120,7 @@ def near_fingerprints(prints: DataFrame, distance: int = 4, blocks: int = 3, mos
         if not found:
             return pd.DataFrame({"a": [], "b": []}, dtype="i8")
         a, b = np.concatenate([ids, others]), np.concatenate(found)
-        links = pd.DataFrame({"a": a[b >= 0], "b": ids[b[b >= 0]]})
-        return links[links["a"] != links["b"]].drop_duplicates()
+        return pd.DataFrame(dict(zip("ab", stars(a[b >= 0], ids[b[b >= 0]]))))
 
     key = ["block", "anchor", "at_down", "at_across"]
     homes, all_near = side(met.where("home"), "down", "across"), side(met, "across", "down")

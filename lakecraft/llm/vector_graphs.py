@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.components import with_component
+from lakecraft.llm.components import stars, with_component
 from lakecraft.workspace import work_root
 
 _BATCH = 256
@@ -184,7 +184,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_7
     graphs = distinct.withColumn("shard", own).groupBy("shard").applyInPandas(build, "shard int, graph binary").checkpoint()
 
     def look_up(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        parts = [pd.DataFrame({"a": [], "b": []}, dtype="i8")]
+        parts = [np.empty((2, 0), "i8")]
         if len(asked) and len(held):
             graph, beam, ids = pickle.loads(held["graph"].iloc[0])
             names = asked["id"].to_numpy()
@@ -195,8 +195,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_7
                 mine, other = at + row, nodes[row, column]
                 exact = np.einsum("ij,ij->i", _unit(asked["embedding"].iloc[mine]), graph.vectors[other]) if len(mine) else mine
                 sure = exact >= cosine
-                parts.append(pd.DataFrame({"a": names[mine[sure]], "b": ids[other[sure]]}))
-        return pd.concat(parts)
+                parts.append(np.stack([names[mine[sure]], ids[other[sure]]]))
+        return pd.DataFrame(dict(zip("ab", stars(*np.concatenate(parts, 1)))))
 
     chunks = max(1, shards * 4)
     chunk = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(chunks)).cast("int").alias("chunk")
