@@ -147,28 +147,43 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return out.view("u4").ravel()
 
 
-def _best_run(match: np.ndarray) -> tuple[int, int]:
-    """The run (start, end) that gains most when a match counts 1 and a miss takes 4."""
-    total = np.cumsum(np.concatenate([[0], np.where(match, 1, -4)]))
+def _best_run(match: np.ndarray, cost: int) -> tuple[int, int]:
+    """The run (start, end) that gains most when a match counts 1 and a miss takes ``cost``."""
+    total = np.cumsum(np.concatenate([[0], np.where(match, 1, -cost)]))
     low = np.minimum.accumulate(total)
     end = int(np.argmax(total - low))
     return int(np.argmin(total[: end + 1])), end
 
 
 def alike_runs(mine: np.ndarray, theirs: np.ndarray, width: int, similarity: float) -> list[tuple[int, int, float]]:
-    """(start, end, similarity) of the runs of at least ``width`` shingles whose set is alike one of the other list."""
+    """(start, end, similarity) of the runs of at least ``width`` shingles whose set is alike one of the other list.
+
+    A run that is not alike as a whole is cut where the other list's best run for it ends, or else searched
+    again with dearer misses, so that an alike part of it is still found.
+    """
     found, match = [], np.isin(mine, theirs)
-    while True:
-        start, end = _best_run(match)
+    parts = [(0, len(mine), 4)]
+    while parts:
+        low, high, cost = parts.pop()
+        if match[low:high].sum() * (cost + 1) <= cost * width:
+            continue  # no run of that width can gain
+        start, end = (low + x for x in _best_run(match[low:high], cost))
+        parts += [(low, start, cost), (end, high, cost)]
         if end - start < width:
-            return found
-        a, b = _best_run(np.isin(theirs, mine[start:end]))
+            continue
+        a, b = _best_run(np.isin(theirs, mine[start:end]), cost)
         one, two = np.unique(mine[start:end]), np.unique(theirs[a:b])
         common = len(np.intersect1d(one, two, assume_unique=True))
         alike = common / (len(one) + len(two) - common)
         if alike >= similarity and b - a >= width:
             found.append((start, end, alike))
-        match[start:end] = False
+            continue
+        left, right = (start + x for x in _best_run(np.isin(mine[start:end], theirs[a:b]), cost))
+        if right - left < end - start:
+            parts += [(start, left, cost), (left, right, cost), (right, end, cost)]
+        elif cost <= end - start:
+            parts.append((start, end, 2 * cost))
+    return found
 
 
 def repeated_passages(

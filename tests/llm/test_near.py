@@ -127,6 +127,20 @@ def test_repeated_passages(spark, odd_docs):
     assert passages.repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_alike_parts_of_runs_that_are_not_alike():
+    rng = np.random.default_rng(3)
+    source = rng.integers(1, 1 << 31, 900).astype("u4")
+    # Five shingles in thirty differ, but for one stretch of 66.
+    copy = source[:606].copy()
+    for at in [*range(25, 270, 30), *range(366, 600, 30)]:
+        copy[at : at + 5] = rng.integers(1, 1 << 31, 5)
+    found = passages.alike_runs(copy, source, 46, 0.8)
+    assert any(start <= 300 and end >= 360 and alike >= 0.8 for start, end, alike in found)
+    # Two stretches that adjoin here lie apart in the source.
+    found = passages.alike_runs(np.concatenate([source[700:760], source[100:170]]), source, 46, 0.8)
+    assert sorted(found) == [(0, 60, 1.0), (60, 130, 1.0)]
+
+
 def test_differencing_keeps_sizes_close():
     draw = random.Random(3)
     sizes = [draw.randrange(1, 1000) for _ in range(200)]
