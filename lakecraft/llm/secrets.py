@@ -21,8 +21,15 @@ KINDS = (*SHAPES, "named", "constant")
 
 # An assignment is found by its operator; the name stands before it, the value behind it.
 _OPERATOR = re.compile(r":=|=>|[:=](?![=/:])")
-_NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,63})["'\]]{0,2}[ \t]{0,8}\Z""")
-_VALUE = re.compile(r"""[ \t]{0,8}(?:(["'`])((?:[^\\\n]|\\.){0,4096}?)\1|([A-Za-z_$][A-Za-z0-9_.]{0,63})(?![^\s,;)}\]])|([^\s"'`,;(){}\[\]]{1,4096}))""")
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*")
+_NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-")
+_QUOTED = re.compile(r"""(["'`])((?:(?!\1)[^\\\n]|\\.)*+)\1""")
+_REFERENCE = re.compile(r"[A-Za-z_$][A-Za-z0-9_.]*+(?![^\s,;)}\]])")
+_BARE = re.compile(r"""[^\s"'`,;(){}\[\]]+""")
+_BLANKS = re.compile(r"[ \t]*")
+# A type between a name's colon and the equals sign; what stands in brackets is taken out first.
+_TYPE = re.compile(r"""[ \t]*+(?:[&*]+(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?["']?[A-Za-z_][\w.]*+["'?*&]*+(?:[ \t]*+[|&][ \t]*+[A-Za-z_][\w.]*+)*+[ \t]*+""")
+_BRACKETS = re.compile(r"\[[^\[\]]*+\]|<[^<>]*+>")
 _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _CLASSES = [re.compile(x) for x in ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-z0-9\s]")]
 
@@ -34,22 +41,59 @@ NAME_WEIGHTS = {
 THRESHOLD = 5
 
 
+def name_weight(name: str) -> int:
+    return sum(NAME_WEIGHTS.get(part.lower(), 0) for part in _PART.findall(name))
+
+
 def score_literal(name: str, literal: str) -> int:
     """How surely a literal is a secret, from the words of the name it is assigned to and from its own characters."""
-    named = sum(NAME_WEIGHTS.get(part.lower(), 0) for part in _PART.findall(name))
+    named = name_weight(name)
     if named < 2 or len(literal) < 8 or re.search(r"\s|\$\{|^[<\[].*[>\]]$|^(.)\1*$", literal):
         return 0
     return min(named, 4) + sum(bool(c.search(literal)) for c in _CLASSES) - (len(literal) < 12)
 
 
-def lex_assignments(text: str) -> Iterator[tuple[str, str | None, int, int, bool]]:
-    """(name, value, start, end, is a name) for each assignment in source or configuration syntax."""
+def _name_before(text: str, end: int) -> str | None:
+    """The name that ends there, apart from blanks and up to two quotes or brackets."""
+    while end and text[end - 1] in " \t":
+        end -= 1
+    for _ in range(2):
+        end -= end > 0 and text[end - 1] in "\"']"
+    start = end
+    while start and text[start - 1] in _NAME_CHARS:
+        start -= 1
+    name = _NAME.search(text, start, end)
+    return name and name[0]
+
+
+def _is_type(part: str) -> bool:
+    while (less := _BRACKETS.sub("", part)) != part:
+        part = less
+    return bool(_TYPE.fullmatch(part))
+
+
+def lex_assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """(name, start and end of the value, is a name) for each assignment in source or configuration syntax.
+
+    In ``name: type = value`` the value belongs to the name before the type.
+    """
+    typed, typed_from, bare_end = None, 0, 0
     for operator in _OPERATOR.finditer(text):
-        name = _NAME.search(text, max(0, operator.start() - 76), operator.start())
-        value = name and _VALUE.match(text, operator.end())
-        if value:
-            group = next(g for g in (2, 3, 4) if value[g] is not None)
-            yield name[1], value[group], *value.span(group), group == 3
+        name = _name_before(text, operator.start())
+        if operator[0] == "=" and typed and _is_type(text[typed_from : operator.start()]):
+            name = typed
+        typed, typed_from = name if operator[0] == ":" else None, operator.end()
+        if not name:
+            continue
+        at = _BLANKS.match(text, operator.end()).end()
+        if value := _QUOTED.match(text, at):
+            yield name, *value.span(2), False
+        elif value := _REFERENCE.match(text, at):
+            yield name, *value.span(), True
+        elif at < bare_end or (value := _BARE.match(text, at)):
+            # Assignments inside one unquoted value, as in a=b=c, end where it ends.
+            bare_end = bare_end if at < bare_end else value.end()
+            yield name, at, bare_end, False
 
 
 def find_spans(text: str) -> list[dict]:
@@ -65,12 +109,13 @@ def find_spans(text: str) -> list[dict]:
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     }
-    constants: dict[str, tuple[str, int, int]] = {}
-    for name, value, start, end, is_name in lex_assignments(text):
-        known = constants.get(value) if is_name else None
-        literal, at, to = known or (value, start, end)
-        constants[name] = (literal, at, to)
-        if score_literal(name, literal) >= THRESHOLD and not any(a <= at and to <= b for a, b, _ in spans):
+    constants: dict[str, tuple[int, int]] = {}
+    for name, start, end, is_name in lex_assignments(text):
+        known = constants.get(text[start:end]) if is_name else None
+        at, to = constants[name] = known or (start, end)
+        if name_weight(name) < 2 or any(a <= at and to <= b for a, b, _ in spans):
+            continue
+        if score_literal(name, text[at:to]) >= THRESHOLD:
             spans.add((at, to, "constant" if known else "named"))
     return [{"kind": k, "start": a, "end": b} for a, b, k in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))]
 
