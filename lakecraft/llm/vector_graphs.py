@@ -147,6 +147,31 @@ def audited_beam(graph: SmallWorld, cosine: float, recall: float = 0.95, seed: i
     return min(beam, n)
 
 
+def near_nodes(graph: SmallWorld, queries: np.ndarray, beam: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(query, node) for the nodes found with at least that cosine.
+
+    A beam full of such nodes may have left out others, so those queries are compared with every node.
+    """
+    short = queries.astype("f4")
+    nodes, scores = graph.search(short, beam)
+    close = scores >= cosine - 1e-4
+    full = close.sum(1) >= beam
+    row, column = np.nonzero(close & ~full[:, None])
+    rows, others, found = [row], [nodes[row, column]], [scores[row, column]]
+    for i in np.flatnonzero(full):
+        score = graph.vectors @ short[i]
+        other = np.flatnonzero(score >= cosine - 1e-4)
+        rows.append(np.full(len(other), i))
+        others.append(other)
+        found.append(score[other])
+    row, other, score = map(np.concatenate, (rows, others, found))
+    sure = score >= cosine + 1e-4
+    unsure = np.flatnonzero(~sure)
+    for part in np.array_split(unsure, -(-len(unsure) // 65_536) or 1):
+        sure[part] = np.einsum("ij,ij->i", queries[row[part]], graph.vectors[other[part]]) >= cosine
+    return row[sure], other[sure]
+
+
 def _unit(column: pd.Series) -> np.ndarray:
     width = max(map(len, column))
     out = np.zeros((len(column), width))
@@ -159,7 +184,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_7
     """Per row of (vec_id, embedding): vec_id, n_links (other vectors with at least that cosine), component_id and kept.
 
     Equal vectors are compared once. Every vector is looked up in the graph of every shard, with a beam that
-    an audit of the shard has passed; what it finds is checked and linked, and links form components. All
+    an audit of the shard has passed, or with all its vectors if close ones fill the beam; what is found is
+    checked and linked, and links form components. All
     pairs inside each component are then checked in blocks for n_links. Vectors that are null, zero or hold a
     null or non-finite component link with nothing; shorter ones act as if padded with zeros.
     """
@@ -188,14 +214,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_7
         if len(asked) and len(held):
             graph, beam, ids = pickle.loads(held["graph"].iloc[0])
             names = asked["id"].to_numpy()
-            queries = _unit(asked["embedding"]).astype("f4")
-            for at in range(0, len(queries), _BATCH):
-                nodes, scores = graph.search(queries[at : at + _BATCH], beam)
-                row, column = np.nonzero(scores >= cosine - 1e-4)
-                mine, other = at + row, nodes[row, column]
-                exact = np.einsum("ij,ij->i", _unit(asked["embedding"].iloc[mine]), graph.vectors[other]) if len(mine) else mine
-                sure = exact >= cosine
-                parts.append(np.stack([names[mine[sure]], ids[other[sure]]]))
+            exact = _unit(asked["embedding"])
+            for at in range(0, len(exact), _BATCH):
+                row, other = near_nodes(graph, exact[at : at + _BATCH], beam, cosine)
+                parts.append(np.stack(stars(names[at + row], ids[other])))
         return pd.DataFrame(dict(zip("ab", stars(*np.concatenate(parts, 1)))))
 
     chunks = max(1, shards * 4)

@@ -185,6 +185,16 @@ def test_near_vectors(spark):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_clusters_larger_than_the_beam_are_joined(spark):
+    rng = np.random.default_rng(7)
+    centres = np.zeros((2, 64))
+    centres[0, 0], centres[1, :2] = 1, (0.96, 0.28)
+    rows = centres.repeat(100, 0) + 0.006 * rng.standard_normal((200, 64))
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = near_vectors(frame).collect()
+    assert {(r["component_id"], r["n_links"]) for r in got} == {(0, 199)}
+
+
 def test_top_k(spark):
     rows, frame = _vectors(spark)
     terms = np.floor(np.array([v for _, v in rows[:505]]) * 256).astype(int)
