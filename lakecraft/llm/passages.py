@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecraft.llm.texts import text_batches
@@ -20,6 +20,7 @@ SHINGLE = 5
 _WORDS = re.compile(r"\S+")
 _STEP = 32  # slices of documents begin and end at multiples, so that many partners ask for the same slice
 _HOLD = 1_000_000
+_BLOCK = 256
 _PLACE = 28  # bits for a shingle's position; the rest of a sort value is hash
 # A window: its document, the places of its minimum (high half) and its left end in one number, its right end.
 _WINDOW = pa.struct([("doc", pa.int64()), ("lc", pa.int64()), ("r", pa.int32())])
@@ -195,9 +196,10 @@ def repeated_passages(
     ``similarity`` with a passage of the document ``source_id``, whose key is smaller. So the first document
     with a passage is never listed for it. Words are lower-case runs between white space.
 
-    Windows that share a min-hash link each document to the first document with that shingle, never to all
-    others. Linked stretches on which at least ``agree`` of the ``hashes`` hash functions overlap are compared
-    word by word. Rows with a null key take no part, and rows that share a key count as versions of one
+    Windows that share a min-hash link each document to the first document with that shingle. Linked stretches
+    on which at least ``agree`` of the ``hashes`` hash functions overlap are compared word by word. Where no
+    passage is found so, stretches that share two min-hashes are compared with the next documents that have
+    both, until a passage is found or no earlier document is left. Rows with a null key take no part, and rows that share a key count as versions of one
     document; a null or short text has no passages.
     """
     spark = docs.sparkSession
@@ -208,20 +210,93 @@ def repeated_passages(
     # Each key's first window; the others link to it.
     first = F.first(F.struct("doc", "lc", "r")).over(Window.partitionBy("key").orderBy("doc", "lc"))
     own = F.array(F.struct("doc", "lc", "r"))
-    links = (
+    shared = (
         windows.withColumn("to", first)
         .where("more IS NOT NULL OR doc <> to.doc")
         .select("key", "to", F.explode(F.when(F.col("more").isNull(), own).otherwise(F.concat(own, "more"))).alias("w"))
         .where("w.doc <> to.doc")
+        .checkpoint()
+    )
+
+    def place(side: str) -> list[Column]:
+        at = F.shiftright(f"{side}.lc", 32)
+        return [F.col(f"{side}.doc").alias("doc"), at.alias("at"), F.expr(f"{side}.lc & 4294967295").alias("l"), F.col(f"{side}.r").cast("long").alias("r")]
+
+    def compare(links: DataFrame) -> DataFrame:
+        return _compare(docs, _stretches(links), width, similarity, agree, key, text)
+
+    bit = F.expr("1 << cast(key & 15 AS int)").alias("hash")
+    found = compare(shared.select(bit, F.struct(*place("w")).alias("w"), F.struct(*place("to")).alias("to")))
+
+    # Windows with a third document to their key; ``seek`` where no passage is found yet, ``hold`` where no exact copy is.
+    crowded = shared.groupBy("key").agg(F.min("w.doc").alias("low"), F.max("w.doc").alias("high")).where("low < high").select("key")
+    rows = shared.select("key", *place("w"), F.lit(True).alias("later")).union(shared.select("key", *place("to"), F.lit(False)).distinct())
+    spans = found.groupBy(F.col(key).alias("doc")).agg(F.collect_list(F.struct("start_word", "end_word", "similarity")).alias("spans"))
+    marked = rows.join(crowded, "key").join(spans, "doc", "left").select(
+        "key", "doc", "at", "l", "r",
+        (F.col("later") & ~_covered("spans", "at", "at")).alias("seek"),
+        (~_covered(F.filter("spans", lambda s: s["similarity"] == 1), "at", "at")).alias("hold"),
     )
-    at, to = F.shiftright("w.lc", 32), F.shiftright("to.lc", 32)
-    before = F.least(at - F.expr("w.lc & 4294967295"), to - F.expr("to.lc & 4294967295"))
+    wanted = marked.where("seek").select("key").distinct()
+    by_doc = marked.where("seek OR hold").join(wanted, "key").groupBy("doc").agg(F.collect_list(F.struct("key", "at", "l", "r", "seek", "hold")).alias("w"))
+    fields = "pair long, doc long, at long, also long, l long, r long, hash int, seek boolean, hold boolean"
+    pairs = by_doc.mapInArrow(lambda batches: _window_pairs(batches, width, agree == 1), fields)
+    earlier = F.count_if("hold").over(Window.partitionBy("pair").orderBy("doc", "at", "l").rowsBetween(Window.unboundedPreceding, 0))
+    pairs = pairs.withColumn("rank", earlier).checkpoint()
+    seeking, low, high = pairs.where("seek"), 1, 8
+    while not seeking.where(F.col("rank") >= low).isEmpty():
+        whole = F.struct("doc", "at", "l", "r")
+        holders = pairs.where(F.col("hold") & F.col("rank").between(low, high)).select("pair", whole.alias("to"))
+        links = seeking.where(F.col("rank") >= low).select("pair", "hash", whole.alias("w")).join(holders, "pair").where("to.doc < w.doc")
+        new = compare(links)
+        found = found.union(new)
+        spans = new.groupBy(F.col(key).alias("doc")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
+        seeking = seeking.join(spans, "doc", "left").where(~_covered("spans", "at", "also")).drop("spans").checkpoint()
+        low, high = high + 1, 8 * high
+    return found.distinct()
+
+
+def _covered(spans: str | Column, at: str, also: str) -> Column:
+    """Whether one of the spans holds both places."""
+    held = F.exists(spans, lambda s: (s["start_word"] <= F.least(at, also)) & (F.greatest(at, also) < s["end_word"]))
+    return F.coalesce(held, F.lit(False))
+
+
+def _window_pairs(batches: Iterable[pa.RecordBatch], width: int, single: bool) -> Iterator[pa.RecordBatch]:
+    """Per document, the stretches on which two hash functions keep their minima; with ``single`` also each window alone."""
+    for batch in batches:
+        for doc, windows in zip(batch.column("doc").to_pylist(), batch.column("w")):
+            name, at, left, right, seek, hold = (x.to_numpy(zero_copy_only=False) for x in windows.values.flatten())
+            for start in range(0, len(name), _BLOCK):
+                i = np.arange(start, min(start + _BLOCK, len(name)))[:, None]
+                low, high = np.maximum(left[i], left), np.minimum(right[i], right)
+                fits = (high - low >= width - 1) & (np.minimum(at[i], at) >= low) & (np.maximum(at[i], at) <= high)
+                fits &= ((name[i] & 15) < (name & 15)) | (single & (i == np.arange(len(name))))
+                fits &= seek[i] | seek | hold[i] | hold
+                row, j = np.nonzero(fits)
+                i = row + start
+                pair = _mix(name[i].view("u8") + _mix(name[j].view("u8"))).view("i8")
+                bits = (1 << (name[i] & 15) | 1 << (name[j] & 15)).astype("i4")
+                columns = [pair, np.full(len(i), doc), at[i], at[j], low[row, j], high[row, j], bits, seek[i] | seek[j], hold[i] | hold[j]]
+                names = ["pair", "doc", "at", "also", "l", "r", "hash", "seek", "hold"]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+
+def _stretches(links: DataFrame) -> DataFrame:
+    """The stretches a to b of ``doc`` and x to y of ``source`` around a shingle that both windows of a link have."""
+    at, to = F.col("w.at"), F.col("to.at")
+    before = F.least(at - F.col("w.l"), to - F.col("to.l"))
     after = F.least(F.col("w.r") - at, F.col("to.r") - to)
-    links = links.select(
-        F.col("w.doc").alias("doc"), F.col("to.doc").alias("source"), F.expr("1 << cast(key & 15 AS int)").alias("hash"),
+    return links.select(
+        F.col("w.doc").alias("doc"), F.col("to.doc").alias("source"), "hash",
         (at - before).alias("a"), (at + after).alias("b"), (to - before).alias("x"), (to + after).alias("y"),
     )
 
+
+def _compare(docs: DataFrame, links: DataFrame, width: int, similarity: float, agree: int, key: str, text: str) -> DataFrame:
+    """The passages found by comparing linked stretches on which enough hash functions agree."""
+    spark = docs.sparkSession
+
     # Overlapping stretches of one pair of documents become one candidate.
     along = Window.partitionBy("doc", "source").orderBy("a", "b")
     fresh = (F.col("a") > F.coalesce(F.max("b").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))).cast("int")
@@ -263,7 +338,7 @@ def repeated_passages(
     found = pairs.select("doc", "source", "a", "shingles", "others").mapInArrow(
         verify, f"`{key}` long, start_word int, end_word int, source_id long, similarity double"
     )
-    return found.distinct()
+    return found.distinct().checkpoint()
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,6 +127,18 @@ def test_repeated_passages(spark, odd_docs):
     assert passages.repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_passages_behind_an_earlier_weaker_version(spark):
+    draw, rows = random.Random(9), []
+    for i in range(40):
+        passage = _made_up_words(draw, 60)
+        weaker = list(passage)
+        weaker[20] = weaker[40] = "zzzz"
+        for j, words in enumerate((weaker, passage, passage)):
+            rows.append((3 * i + j, " ".join(_made_up_words(draw, 30) + words + _made_up_words(draw, 30))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(3 * i + 2, 3 * i + 1) for i in range(40)}
+
+
 def test_alike_parts_of_runs_that_are_not_alike():
     rng = np.random.default_rng(3)
     source = rng.integers(1, 1 << 31, 900).astype("u4")
