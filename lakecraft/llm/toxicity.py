@@ -118,11 +118,11 @@ def _fit_score(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_toxicity(labelled: DataFrame, max_docs: int = 20_000, max_chains: int = 1_000, chain_words: int = 4_096) -> ChainModel:
+def fit_toxicity(labelled: DataFrame, max_docs: int = 20_000, max_chains: int = 1_000) -> ChainModel:
     """Learn from rows of (doc_id, text, toxic).
 
-    The word classes come from at most ``max_docs`` texts; the weights from at most ``max_chains`` of them,
-    ``chain_words`` words each. Both samples are chosen by a hash of doc_id. A word of a toxic text whose class
+    The word classes come from at most ``max_docs`` texts; the weights from at most ``max_chains`` of them.
+    Both samples are chosen by a hash of doc_id. A word of a toxic text whose class
     is not 0 counts as a toxic token. Without a toxic and a clean text nothing is learned and no text is toxic.
     """
     ids = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
@@ -152,7 +152,7 @@ def fit_toxicity(labelled: DataFrame, max_docs: int = 20_000, max_chains: int =
     rows = (
         map_texts(
             labelled.select("doc_id", "text").join(chains, "doc_id"),
-            lambda: lambda texts: [[model.word_classes(t)[:chain_words].tobytes() for t in texts]],
+            lambda: lambda texts: [[model.word_classes(t).tobytes() for t in texts]],
             "classes binary",
         )
         .join(chains, "doc_id")

@@ -55,3 +55,11 @@ def test_learns_offending_words(spark, odd_docs):
     assert len(odd) == odd_docs.count() and all(0 <= r["score"] < 0.5 and not r["predicted"] for r in odd)
     for nothing in (docs.limit(0), docs.where("toxic = 0")):
         assert score_toxicity(docs.limit(5), fit_toxicity(nothing)).agg({"predicted": "sum"}).first()[0] == 0
+
+
+def test_learns_from_the_end_of_long_texts(spark):
+    # Made-up texts; "xblah" is toxic in this test.
+    rows = [(i, "word " * 4_200 + ("xblah " * 5 if i % 2 else "word"), i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(docs, fit_toxicity(docs)).collect()
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in scored)
