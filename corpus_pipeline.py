@@ -15,6 +15,7 @@ from lakecraft.llm.packing import pack_documents
 from lakecraft.llm.passages import remove_passages, repeated_passages
 from lakecraft.llm.secrets import redact_texts
 from lakecraft.llm.toxicity import fit_toxicity, without_toxic
+from lakecraft.operators.numbering import number_rows
 from lakecraft.workspace import new_folder
 
 
@@ -26,12 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with fingerprints a few bits apart: the one with the smallest key."""
-    return docs.join(group_alike(docs).where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    return rows.join(group_alike(rows, key="_row").where("_row <> component_id").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the passages that an earlier document has; every document stays, with what is left of its text."""
-    return _measured(remove_passages(docs, repeated_passages(docs)), F.col("text"))
+    rows = _numbered(docs)
+    return _measured(remove_passages(rows, repeated_passages(rows, key="_row"), key="_row").select(docs.columns), F.col("text"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +56,11 @@ STAGES = [
 ]
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, by doc_id, as keys may repeat; null where the key is."""
+    return number_rows(docs, ["doc_id"], name="_row").withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.col("_row")))
+
+
 def _measured(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with that text and, where there is such a column, its number of characters."""
     changed = docs.withColumn("text", text)

@@ -48,6 +48,16 @@ def test_stages(spark, scratch):
     assert {r["doc_id"] for r in kept[4].collect()} == clean - {51, 901}
 
 
+def test_rows_that_share_a_key_are_judged_apart(spark, scratch):
+    draw = random.Random(4)
+    one, two, three = (" ".join("".join(draw.choices("abcdefghij", k=4)) for _ in range(90)) for _ in range(3))
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, three), (3, three)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, one), (2, two), (3, three)])
+    cut = corpus_pipeline.cut_repeats(spark, docs, scratch).collect()
+    assert sorted(map(tuple, cut)) == sorted([(1, one), (2, ""), (2, two), (3, three), (3, "")])
+
+
 def test_batches_keep_every_row(spark, odd_docs, monkeypatch):
     monkeypatch.setattr("lakecraft.llm.texts.BATCH_BYTES", 5)
     lengths = map_texts(odd_docs, lambda: lambda texts: [[len(t) for t in texts]], "n long")
