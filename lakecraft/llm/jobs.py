@@ -1,4 +1,4 @@
-"""Complete jobs over the tables ``documents``, ``labels`` and ``embeddings`` in a folder: ``job(spark, root)``."""
+"""Complete jobs over the tables ``documents``, ``labels``, ``embeddings`` and ``pages`` in a folder: ``job(spark, root)``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from lakecraft.llm.byte_pairs import encode_texts
 from lakecraft.llm.exact_search import top_k
 from lakecraft.llm.fingerprints import group_alike
 from lakecraft.llm.packing import pack_documents
+from lakecraft.llm.pages import extract_pages
 from lakecraft.llm.passages import repeated_passages as find_passages
 from lakecraft.llm.secrets import SHAPES, joined, scan_secrets
 from lakecraft.llm.sharding import shard_by_bytes
@@ -101,3 +102,9 @@ def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's number of others with a cosine of at least 0.9, and the group that such links form."""
     return find_near_vectors(_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, root, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return extract_pages(pages, key="page").select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
