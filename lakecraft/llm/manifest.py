@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +25,11 @@ def row_digest(fields: Sequence[Column | str]) -> Column:
     return F.sha2(F.concat(*parts).cast("binary"), 256)
 
 
-def _proved(nodes: DataFrame, largest: int, fanout: int, levels: int) -> DataFrame:
+def _proved(nodes: DataFrame, largest: int, fanout: int, levels: int, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``nodes`` (_group, _at from 0, _n nodes in the group, _node) with _top, the group's root, and _path, a step for each level.
 
+    ``finish`` may change and add to these two once every group has at most a stretch of nodes.
+
     A stretch of fanout ** levels nodes is one window partition, however large its group is. On each level the
     nodes stand on the first row of the rows below them, so siblings lie a fixed number of rows away. The tops of
     the stretches are the nodes of the next call.
@@ -61,16 +63,13 @@ def _proved(nodes: DataFrame, largest: int, fanout: int, levels: int) -> DataFra
         F.array_compact(F.array(*[F.last(s, True).over(so_far) for s in steps])).alias("_path") if steps else _no_steps(),
     )
     if largest <= size:
-        return own.drop("_stretch")
+        return (finish or (lambda tree: tree))(own.drop("_stretch"))
     tops = tree.where(F.col("_at") % size == 0).select(
         "_group", F.col("_stretch").alias("_at"), F.ceil(F.col("_n") / size).alias("_n"), F.col("_digest").alias("_node")
     )
-    above = _proved(tops, -(-largest // size), fanout, levels).select(
-        F.col("_group"), F.col("_at").alias("_stretch"), F.col("_top").alias("_above"), F.col("_path").alias("_further")
-    )
-    return own.join(above, ["_group", "_stretch"]).select(
-        *nodes.columns, F.col("_above").alias("_top"), F.concat("_path", "_further").alias("_path")
-    )
+    above = _proved(tops, -(-largest // size), fanout, levels, finish).withColumnsRenamed({"_at": "_stretch", "_path": "_further"})
+    joined = own.drop("_top").join(above.drop("_n", "_node"), ["_group", "_stretch"])
+    return joined.withColumn("_path", F.concat("_path", "_further")).drop("_further", "_stretch")
 
 
 def _no_steps() -> Column:
@@ -97,18 +96,22 @@ def merkle_manifest(
     placed, counts = number_rows_with_counts(leaves, [F.col("_key").asc_nulls_first(), "_node"], ["_group"], "_place")
     counts = counts.withColumnRenamed("n", "_n").checkpoint()
     groups, largest = counts.agg(F.count("*"), F.coalesce(F.max("_n"), F.lit(0))).first()
-    nodes = placed.join(counts, "_group").withColumn("_at", F.col("_place") - 1).drop("_place")
-    proved = _proved(nodes, largest, fanout, levels)
-
-    first = proved.where("_at = 0").select("_group", F.col("_top").alias("_node"))
-    ordered = number_rows_with_counts(first, ["_group"], (), "_place")[0]
-    tops = _proved(
-        ordered.select(F.lit("").alias("_group"), (F.col("_place") - 1).alias("_at"), F.lit(groups).alias("_n"), "_node", F.col("_group").alias("_of")),
-        groups, fanout, levels,
-    ).select(F.col("_of").alias("_group"), F.col("_top").alias("_root"), F.col("_path").alias("_further"))
-    return proved.join(tops, "_group").select(
+
+    # A group may hold most rows, so its count goes to its stretches, and its way to the root to the few nodes at its top.
+    size = fanout**levels
+    each = counts.withColumn("_stretch", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / size))))
+    nodes = placed.withColumn("_at", F.col("_place") - 1).withColumn("_stretch", F.floor(F.col("_at") / size)).join(each, ["_group", "_stretch"])
+
+    def to_root(tree: DataFrame) -> DataFrame:
+        first = number_rows_with_counts(tree.where("_at = 0").select("_group", F.col("_top").alias("_node")), ["_group"], (), "_place")[0]
+        tops = first.select(F.lit("").alias("_group"), (F.col("_place") - 1).alias("_at"), F.lit(groups).alias("_n"), "_node", F.col("_group").alias("_of"))
+        found = _proved(tops, groups, fanout, levels).select(F.col("_of").alias("_group"), F.col("_top").alias("_root"), F.col("_path").alias("_further"))
+        return tree.join(found, "_group").withColumn("_path", F.concat("_path", "_further")).drop("_further")
+
+    proved = _proved(nodes.drop("_place", "_stretch"), largest, fanout, levels, to_root)
+    return proved.select(
         F.col("_key").alias(key), *[F.col("_kept")[n].alias(n) for n in kept], _hex(F.col("_node")).alias("leaf"), _hex(F.col("_top")).alias("subroot"),
-        _hex(F.col("_root")).alias("root"), F.concat("_path", "_further").alias("path"),
+        _hex(F.col("_root")).alias("root"), F.col("_path").alias("path"),
     )
 
 
