@@ -38,3 +38,11 @@ def first_ascii_word(col: Column) -> Column:
     """First maximal run of non-ASCII-whitespace characters, NULL if none."""
     word = F.regexp_extract(col, f"({_ASCII_TOKEN_PATTERN})", 1)
     return F.when(word != "", word)
+
+
+def words(col: Column) -> Column:
+    """Array of the words in lower case: maximal runs of letters, combining marks and digits.
+
+    A Greek final sigma is written as any other, so that a word reads the same wherever it stands.
+    """
+    return F.regexp_extract_all(F.translate(F.lower(col), "ς", "σ"), F.lit(r"([\p{L}\p{M}\p{N}]+)"), 1)

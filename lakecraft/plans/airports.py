@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakecraft.operators.nearest import degrees, nearest_target
 from lakecraft.operators.numbering import number_rows
 from lakecraft.operators.sampling import pick_per_pattern, with_position
 from lakecraft.operators import tables
@@ -315,6 +316,14 @@ def apply_corrections(spark: SparkSession, root: str, corrections=CORRECTIONS) -
     return spark.table(large)
 
 
+def nearest_scheduled(spark: SparkSession, root: str) -> DataFrame:
+    """For every airport the nearest other one with scheduled service, and the distance in kilometres."""
+    places = read_table(spark, root, "airport_codes").dropDuplicates(["id"]).select(
+        "id", degrees(F.col("latitude_deg"), 90).alias("lat"), degrees(F.col("longitude_deg"), 180).alias("lon"), "scheduled_service"
+    )
+    return nearest_target(places, "id", "lat", "lon", F.coalesce(F.col("scheduled_service") == "yes", F.lit(False)))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 TYPE_OVERVIEW_SQL = """
@@ -407,3 +416,16 @@ FROM airport_codes a LEFT JOIN c ON a.id = c.id
 UNION ALL BY NAME
 SELECT CAST(id AS BIGINT) AS id, type, name FROM c WHERE id NOT IN (SELECT id FROM airport_codes WHERE id IS NOT NULL)
 """
+
+NEAREST_SCHEDULED_SQL = """
+WITH places AS (
+  SELECT DISTINCT ON (id) id, scheduled_service = 'yes' AS target, TRY_CAST(latitude_deg AS DOUBLE) AS lat, TRY_CAST(longitude_deg AS DOUBLE) AS lon
+  FROM airport_codes),
+known AS (SELECT * FROM places WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+pairs AS (
+  SELECT a.id, b.id AS nearest_id, 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM known a JOIN known b ON b.target AND a.id <> b.id),
+nearest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance_km, nearest_id) AS rn FROM pairs)
+SELECT p.id, n.nearest_id, n.distance_km FROM places p LEFT JOIN nearest n ON n.id = p.id AND n.rn = 1
+"""

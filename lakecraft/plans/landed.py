@@ -99,6 +99,30 @@ def pickups_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested(spark, table, PICKUP_COLUMNS)
 
 
+def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose bytes already landed under another path: path, original_path and bytes.
+
+    A file's digest is the sum of two hashes of each line with its number, so parts of a file that lie in
+    different tasks can be summed apart and no file is gathered. Files with equal digests are then compared
+    line by line with the original, the one that landed first.
+    """
+    lines = _lines(spark, root)
+    numbered = [F.xxhash64("line_no", "line"), F.xxhash64("line", F.lit(1), "line_no")]
+    files = lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("line") + 1).alias("bytes"), F.min("landed_at").alias("landed_at"),
+        *[F.sum(h.cast("decimal(38,0)")).alias(f"digest_{i}") for i, h in enumerate(numbered)],
+    )
+    digest = ["n", "bytes", "digest_0", "digest_1"]
+    originals = files.groupBy(*digest).agg(F.min(F.struct("landed_at", F.char_length("path"), "path"))["path"].alias("original_path"))
+    copies = files.join(originals, digest).where(F.col("path") != F.col("original_path")).select("path", "original_path", "bytes", "n").checkpoint()
+
+    own = lines.select("path", "line_no", "line").join(copies, "path")
+    wanted = copies.select(F.col("original_path").alias("path")).distinct()
+    first = lines.join(wanted, "path").select(F.col("path").alias("original_path"), "line_no", "line")
+    equal = own.join(first, ["original_path", "line_no", "line"]).groupBy("path", "original_path", "bytes", "n").agg(F.count(F.lit(1)).alias("_equal"))
+    return equal.where(F.col("_equal") == F.col("n")).select("path", "original_path", "bytes")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _NUMBERED = """
@@ -233,3 +257,11 @@ SELECT s.path, TIMESTAMP '2024-03-01 12:30:45' AS logged_at, s.bytes, s.replicat
        '2024-03-01 12:30:45 ' || CAST(s.replicated_bytes AS VARCHAR) || '      ' || coalesce(w.first_word, '') AS log_line
 FROM ({_SIZES}) s JOIN ({_FIRST_WORDS}) w USING (path)
 """
+
+DUPLICATE_FILES_SQL = """
+WITH files AS (
+  SELECT path, min(landed_at) AS landed_at, string_agg(line || chr(10), '' ORDER BY line_no) AS content FROM file_lines GROUP BY 1),
+ranked AS (
+  SELECT path, strlen(content) AS bytes, first_value(path) OVER (PARTITION BY content ORDER BY landed_at, length(path), path) AS original_path FROM files)
+SELECT path, original_path, bytes FROM ranked WHERE path <> original_path
+"""

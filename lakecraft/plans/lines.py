@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecraft.functions.text import LETTER_PATTERN, TRIM_PATTERN, ascii_tokens, strip_letters, trim_unicode
+from lakecraft.functions.text import LETTER_PATTERN, TRIM_PATTERN, ascii_tokens, strip_letters, trim_unicode, words
 from lakecraft.operators.batching import control_totals, random_batches
 from lakecraft.operators.transform import register_sql_function
 from lakecraft.sources import read_table
@@ -119,6 +119,28 @@ def scan_raw_lines(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return preview(spark, folder, n)
 
 
+# Shares into which the files of one word are dealt while they are counted.
+_WORD_SHARES = 64
+
+
+def word_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per word and file: occurrences, the first line with it, and the number of files that hold the word.
+
+    A word that every file holds has as many rows as there are files. So its files are counted in shares by a
+    hash of the file, and the number goes back to each share: no task gets all rows of a word.
+    """
+    found = input_lines(spark, root).select("src", "line_no", F.explode(words(F.col("line"))).alias("word"))
+    index = found.groupBy("word", "src").agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line"))
+    index = index.withColumn("_share", F.pmod(F.xxhash64("src"), F.lit(_WORD_SHARES)))
+    shares = index.groupBy("word", "_share").agg(F.count(F.lit(1)).alias("_n"))
+    files = shares.join(shares.groupBy("word").agg(F.sum("_n").alias("files")), "word").drop("_n")
+    table = new_folder(spark, "word_index")
+    whole = index.join(files, ["word", "_share"]).select("word", "src", "occurrences", "first_line", "files")
+    # Sorted by word, so that a search reads only the row groups that may hold it.
+    whole.sort("word", "src").write.parquet(table)
+    return spark.read.parquet(table)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 # Python's whitespace set (Unicode White_Space plus U+001C..U+001F) as an RE2 class.
@@ -143,3 +165,10 @@ SELECT src, line_no, regexp_replace(line, '\r$', '') AS line FROM (
   FROM input_lines)
 WHERE line_no <= 10
 """
+
+WORD_INDEX_SQL = r"""
+WITH found AS (
+  SELECT src, line_no, unnest(regexp_extract_all(replace(lower(line), 'ς', 'σ'), '[\p{L}\p{M}\p{N}]+')) AS word FROM input_lines),
+counted AS (SELECT word, src, count(*) AS occurrences, min(line_no) AS first_line FROM found GROUP BY 1, 2)
+SELECT *, count(*) OVER (PARTITION BY word) AS files FROM counted
+"""

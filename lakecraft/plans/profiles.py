@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecraft.operators.history import version_history
 from lakecraft.operators.keyed import latest
 from lakecraft.plans.cells import TO_ROWS_SQL, to_rows
 from lakecraft.sources import read_table
@@ -61,6 +62,13 @@ def snapshot_as_of(spark: SparkSession, root: str, at: dt.datetime = AS_OF) -> D
     return snapshot(writes(spark, root).where(F.col("ts") <= bound))
 
 
+def history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every profile with the time span in which it held, stored as a table."""
+    table = new_folder(spark, "profiles_history")
+    version_history(writes(spark, root), "id", ["name", "age"], "ts", "seq").write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def users_unified(spark: SparkSession, root: str) -> DataFrame:
     """The current users of the keyed store and of the wide-column store, stacked in one typed table."""
     contact = ("email", "phone", "bio")
@@ -96,6 +104,16 @@ SELECT id, name, age, ts, seq FROM (
 WHERE rn = 1
 """
 
+HISTORY_SQL = """
+WITH counting AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, ts ORDER BY seq DESC) AS rn FROM profile_writes) WHERE rn = 1),
+marked AS (
+  SELECT id, name, age, ts, lag(seq) OVER w IS NULL OR lag(name) OVER w IS DISTINCT FROM name OR lag(age) OVER w IS DISTINCT FROM age AS starts
+  FROM counting WINDOW w AS (PARTITION BY id ORDER BY ts))
+SELECT id, row_number() OVER w AS version, name, age, ts AS valid_from, lead(ts) OVER w AS valid_to
+FROM marked WHERE starts WINDOW w AS (PARTITION BY id ORDER BY ts)
+"""
+
 USERS_UNIFIED_SQL = f"""
 SELECT 'profiles' AS store, CAST(id AS VARCHAR) AS user_key, name, age, NULL::VARCHAR AS email, NULL::VARCHAR AS phone, NULL::VARCHAR AS bio
 FROM ({SNAPSHOT_SQL})
