@@ -201,6 +201,32 @@ def zip_years(spark: SparkSession, root: str, year_a: int = 2020, year_b: int =
     return zipped.select("position", *[f"{c}_a" for c in copied], *[f"{c}_b" for c in copied])
 
 
+def song_runs(spark: SparkSession, root: str) -> DataFrame:
+    """How every song fared in each regional chart: first and last issue, best rank, and its unbroken runs.
+
+    Issues are numbered per chart, so that a day without one breaks no run. Windows hold the issues of one chart
+    or one song, never more than there are days.
+    """
+    rows = read_table(spark, root, "chart_rows").dropDuplicates(["region", "chart", "date", "rank"])
+    song, chart = ["region", "chart", "url"], ["region", "chart"]
+    issues = rows.select(*chart, "date").distinct()
+    issues = issues.withColumn("_issue", F.row_number().over(Window.partitionBy(*chart).orderBy("date")))
+    shown = rows.groupBy(*song, "date").agg(F.min(F.struct("rank", "title", "artist")).alias("_shown"), F.sum("streams").alias("_streams"))
+    numbered = shown.join(issues, [*chart, "date"])
+    # Consecutive issues are as far from the song's own count as each other.
+    run = F.col("_issue") - F.row_number().over(Window.partitionBy(*song).orderBy("date"))
+    last = F.max_by("_shown", "date").alias("_shown")
+    runs = numbered.withColumn("_run", run).groupBy(*song, "_run").agg(
+        last, F.min("date").alias("_from"), F.max("date").alias("date"), F.count(F.lit(1)).alias("_issues"), F.min("_shown.rank").alias("_best"), F.sum("_streams").alias("_streams")
+    )
+    return runs.groupBy(*song).agg(
+        last, F.min("_from").alias("first_date"), F.max("date").alias("last_date"), F.sum("_issues").alias("issues"), F.min("_best").alias("best_rank"),
+        F.count(F.lit(1)).alias("runs"), F.max("_issues").alias("longest_run"), F.sum("_streams").alias("total_streams"),
+    ).select(
+        *song, "_shown.title", "_shown.artist", "first_date", "last_date", "issues", "best_rank", "runs", "longest_run", "total_streams"
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 _BUSIEST_REGION = """(SELECT region FROM chart_rows WHERE region IS NOT NULL
@@ -280,3 +306,18 @@ SELECT coalesce(a.position, b.position) AS position,
        b.date AS date_b, b.region AS region_b, b.artist AS artist_b, b.title AS title_b, b.streams AS streams_b
 FROM ({_RANKED_ROWS.format(year=2020)}) a FULL JOIN ({_RANKED_ROWS.format(year=2021)}) b ON a.position = b.position
 """
+
+SONG_RUNS_SQL = """
+WITH one AS (SELECT DISTINCT ON (region, chart, date, rank) * FROM chart_rows),
+issues AS (SELECT region, chart, date, row_number() OVER (PARTITION BY region, chart ORDER BY date) AS issue FROM (SELECT DISTINCT region, chart, date FROM one)),
+shown AS (
+  SELECT region, chart, url, date, min(rank) AS rank, arg_min(title, rank) AS title, arg_min(artist, rank) AS artist, sum(streams) AS streams FROM one GROUP BY ALL),
+marked AS (
+  SELECT s.*, issue - row_number() OVER (PARTITION BY region, chart, url ORDER BY date) AS run FROM shown s JOIN issues USING (region, chart, date)),
+runs AS (
+  SELECT region, chart, url, run, arg_max(title, date) AS title, arg_max(artist, date) AS artist, min(date) AS a, max(date) AS b,
+         count(*) AS n, min(rank) AS best, sum(streams) AS streams FROM marked GROUP BY ALL)
+SELECT region, chart, url, arg_max(title, b) AS title, arg_max(artist, b) AS artist, min(a) AS first_date, max(b) AS last_date, CAST(sum(n) AS BIGINT) AS issues,
+       min(best) AS best_rank, count(*) AS runs, max(n) AS longest_run, CAST(sum(streams) AS BIGINT) AS total_streams
+FROM runs GROUP BY region, chart, url
+"""
