@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecraft.functions.text import trim_unicode
 from lakecraft.operators.history import version_history
 from lakecraft.operators.keyed import latest
 from lakecraft.plans.cells import TO_ROWS_SQL, to_rows
@@ -75,7 +76,7 @@ def users_unified(spark: SparkSession, root: str) -> DataFrame:
     keyed = upsert_snapshot(spark, root).select(
         F.lit("profiles").alias("store"), F.col("id").cast("string").alias("user_key"), "name", "age", *[F.lit(None).cast("string").alias(c) for c in contact]
     )
-    age = F.regexp_replace("age", r"\A\s+|\s+\z", "")
+    age = trim_unicode(F.col("age"))
     number = F.when(age.rlike(r"\A-?[0-9]+\z"), age.try_cast("int"))
     wide = to_rows(spark, root).select(F.lit("cells").alias("store"), F.col("row_key").alias("user_key"), "name", number.alias("age"), *contact)
     table = new_folder(spark, "users_unified")

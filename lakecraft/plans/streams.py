@@ -6,13 +6,17 @@ works) with checkpointed state; the final result is read from the sink.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakecraft.plans import cells as cells_plan
 from lakecraft.plans import pickups as pickups_plan
+from lakecraft.streaming.dedup import start_dedup
 from lakecraft.streaming.state import current_state, start_counts, start_latest, start_quarantine
+from lakecraft.streaming.versions import read_versions, start_versions
 from lakecraft.workspace import new_folder
 
 
@@ -73,8 +77,53 @@ def cells_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     return state.select(*cells_plan.CELL, "ts", "value")
 
 
+# Deliveries in which a table arrives where a job depends on the order; the streams stop and start again in between.
+DELIVERIES = 3
+
+
+def delivered(rows: DataFrame, order: str, folder: str, parts: int = DELIVERIES) -> Iterator[DataFrame]:
+    """Land ``rows`` in ``folder`` part by part in the order of a column, each time giving the folder as a stream."""
+    cuts = rows.agg(F.percentile_approx(order, [i / parts for i in range(1, parts)])).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        after = F.lit(True) if low is None else F.col(order) > F.lit(low)
+        until = F.lit(True) if high is None else F.col(order) <= F.lit(high)
+        rows.where(after & until).write.mode("append").parquet(folder)
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+
+
+def pickups_stream_dedup(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Pickups let through once as they arrive; those that land more than ``days`` days after the pickup are all reported as late."""
+    base, key = new_folder(spark, "stream_dedup"), pickups_plan.REFERENCE_COLUMNS
+    rows = pickups_plan.pickups(spark, root).select(*key, "landed_at")
+    for stream in delivered(rows, "landed_at", f"{base}/landing"):
+        for query in start_dedup(stream, key, "pickup_date", "landed_at", days, f"{base}/timely", f"{base}/late", f"{base}/checkpoint"):
+            query.awaitTermination()
+    timely = current_state(spark, f"{base}/timely", key, ["landed_at"], rows.schema)
+    late = spark.read.schema(rows.schema).parquet(f"{base}/late")
+    return timely.withColumn("late", F.lit(False)).union(late.withColumn("late", F.lit(True)))
+
+
+def cells_stream_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The newest versions of every cell kept as streaming state; undeclared families quarantined."""
+    base = new_folder(spark, "stream_versions")
+    for stream in delivered(cells_plan.puts(spark, root), "seq", f"{base}/landing"):
+        declared = F.coalesce(F.col("family").isin(*cells_plan.FAMILIES), F.lit(False))
+        rejected = start_quarantine(stream.where(~declared), f"{base}/quarantine", f"{base}/checkpoint_quarantine")
+        start_versions(stream.where(declared), cells_plan.RETENTION, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+        rejected.awaitTermination()
+    return read_versions(spark, f"{base}/sink")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 
 BASE_COUNTS_SQL = """
 SELECT dispatching_base_num, CAST(count(*) AS BIGINT) AS pickups FROM pickups GROUP BY 1
 """
+
+STREAM_DEDUP_SQL = """
+WITH rows AS (
+  SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid, landed_at, landed_at > pickup_date + INTERVAL 168 HOUR AS late FROM pickups)
+SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid, min(landed_at) AS landed_at, late FROM rows WHERE NOT late GROUP BY ALL
+UNION ALL
+SELECT * FROM rows WHERE late
+"""

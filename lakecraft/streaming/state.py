@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 
-def _run(updates: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_updates(updates: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream of changed rows, each micro-batch in a folder of its own."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
@@ -43,13 +44,13 @@ def start_latest(
     """Keep, per key, the write with the greatest ``order``; a late older write loses."""
     winner = F.max_by(F.struct(*values), F.struct(*order))
     updates = stream.groupBy(*key).agg(winner.alias("_w")).select(*key, *[F.col(f"_w.{v}").alias(v) for v in values])
-    return _run(updates, sink, checkpoint, available_now)
+    return run_updates(updates, sink, checkpoint, available_now)
 
 
 def start_counts(stream: DataFrame, key: Sequence[str], sink: str, checkpoint: str, name: str = "n", available_now: bool = True) -> StreamingQuery:
     """Running row count per key."""
     updates = stream.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
-    return _run(updates, sink, checkpoint, available_now)
+    return run_updates(updates, sink, checkpoint, available_now)
 
 
 def current_state(

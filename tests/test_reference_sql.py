@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from lakecraft.plans import airports, cells, charts, landed, lines, pickups, profiles, streams
+from lakecraft.plans import airports, cells, charts, landed, lines, pickup_days, pickups, profiles, streams
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -70,6 +70,15 @@ CASES = [
     (landed.append_rows, landed.APPEND_ROWS_SQL),
     (landed.pickups_stream_ingest, landed.PICKUPS_STREAM_INGEST_SQL),
     (streams.cells_stream_latest, cells.STREAM_LATEST_SQL),
+    (streams.cells_stream_versions, cells.RETAIN_VERSIONS_SQL),
+    (streams.pickups_stream_dedup, streams.STREAM_DEDUP_SQL),
+    (pickup_days.daily_refresh, pickup_days.DAILY_REFRESH_SQL),
+    (pickup_days.zone_demand, pickup_days.ZONE_DEMAND_SQL),
+    (pickup_days.clustered_scan, pickup_days.CLUSTERED_SCAN_SQL),
+    (profiles.history, profiles.HISTORY_SQL),
+    (lines.word_index, lines.WORD_INDEX_SQL),
+    (landed.duplicate_files, landed.DUPLICATE_FILES_SQL),
+    (charts.song_runs, charts.SONG_RUNS_SQL),
 ]
 
 

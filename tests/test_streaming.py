@@ -6,8 +6,10 @@ import shutil
 
 from lakecraft.plans import profiles
 from lakecraft.sources.delimited import PICKUP_COLUMNS
+from lakecraft.streaming.dedup import start_dedup
 from lakecraft.streaming.ingest import read_ingested, start_ingest
 from lakecraft.streaming.state import current_state, start_counts, start_latest
+from lakecraft.streaming.versions import read_versions, start_versions
 
 WRITE_SCHEMA = "seq BIGINT, id BIGINT, name STRING, age INT, ts TIMESTAMP_NTZ"
 
@@ -73,3 +75,39 @@ def test_file_ingest_skips_headers_and_survives_restart(spark, scratch):
     got = sorted(tuple(r) for r in read_ingested(spark, f"{scratch}/table", PICKUP_COLUMNS).collect())
     t1, t2 = dt.datetime(2015, 1, 1, 0, 0, 1), dt.datetime(2015, 1, 1, 0, 0, 2)
     assert got == sorted([("B1", t1, "B1", 5), ("B2", t2, "", None)] * 2 + [("B3", None, "B3", 7)])
+
+
+def _land(spark, folder, name, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/in/batch={name}")
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{folder}/in")
+
+
+def test_copies_pass_once_and_the_memory_is_bounded(spark, scratch):
+    schema, t = "base STRING, at TIMESTAMP_NTZ, landed TIMESTAMP_NTZ", dt.datetime(2015, 3, 1)
+    day = dt.timedelta(days=1)
+    parts = [
+        [("B1", t, t + day / 2), ("B1", t, t + day / 4), (None, t, t + day)],
+        [("B1", t, t + 2 * day), (None, t, t + 3 * day), ("B2", t + 20 * day, t + 20 * day)],
+        [("B1", t, t + 21 * day), ("B1", t, t + 21 * day), ("B2", t + 20 * day, t + 22 * day)],
+        [("B3", t + 23 * day, t + 23 * day)],
+    ]
+    for i, rows in enumerate(parts):
+        stream = _land(spark, scratch, i, rows, schema)
+        queries = start_dedup(stream, ["base", "at"], "at", "landed", 7, f"{scratch}/once", f"{scratch}/late", f"{scratch}/cp")
+        for query in queries:
+            query.awaitTermination()
+    timely = current_state(spark, f"{scratch}/once", ["base", "at"], ["landed"])
+    want = [("B1", t, t + day / 4), (None, t, t + day), ("B2", t + 20 * day, t + 20 * day), ("B3", t + 23 * day, t + 23 * day)]
+    assert sorted(map(tuple, timely.collect()), key=str) == sorted(want, key=str)
+    assert [tuple(r) for r in spark.read.schema(schema).parquet(f"{scratch}/late").collect()] == [("B1", t, t + 21 * day)] * 2
+    # The first days have been forgotten; what is left can still arrive in time.
+    assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_cells_keep_their_newest_versions_across_restarts(spark, scratch):
+    schema = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, seq BIGINT, value STRING"
+    puts = [("k", "name", "", ts, seq, f"v{seq}") for seq, ts in enumerate([5, 9, 1, 7, 7, 3, 8])] + [("k", "age", "", 4, 20, "1"), ("k", "age", "", 2, 21, "2")]
+    for i in range(3):
+        start_versions(_land(spark, scratch, i, puts[i::3], schema), {"name": 3, "age": 1}, f"{scratch}/sink", f"{scratch}/cp").awaitTermination()
+    got = sorted((r["family"], r["version"], r["ts"], r["seq"], r["value"]) for r in read_versions(spark, f"{scratch}/sink").collect())
+    assert got == [("age", 1, 4, 20, "1"), ("name", 1, 9, 1, "v1"), ("name", 2, 8, 6, "v6"), ("name", 3, 7, 4, "v4")]
