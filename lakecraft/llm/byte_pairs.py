@@ -9,7 +9,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from lakecraft.llm.texts import PieceMemo, map_texts
+from lakecraft.llm.texts import PieceMemo, kept, map_texts
 
 # The split pattern that belongs to the published 50k rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -67,7 +67,6 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-@lru_cache(maxsize=2)
 def _codec(path: str, pattern: str):
     ranks, split = read_ranks(path), regex.compile(pattern)
 
@@ -92,7 +91,7 @@ def encode_texts(
     """
 
     def make():
-        memo, tokens = _codec(path, pattern)
+        memo, tokens = kept(_codec, path, pattern)
 
         def work(texts: list[str]) -> list:
             ids = [b"".join(b"".join(part) for part in memo(t)) for t in texts]

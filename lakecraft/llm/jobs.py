@@ -42,7 +42,7 @@ def labels_to_learn(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of the labelled ones."""
     docs = _table(spark, root, "documents")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels_to_learn(spark, root), "doc_id"))
+    model = fit_toxicity(docs, labels_to_learn(spark, root))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "spans")
 

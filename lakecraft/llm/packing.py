@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lakecraft.llm.texts import PieceMemo, map_texts
+from lakecraft.llm.texts import PieceMemo, kept, map_texts
 from lakecraft.workspace import new_folder, work_root
 
 _DIMENSIONS, _BITS = 4, 12
 _MARK = "\0 \0"
 
 
-@lru_cache(maxsize=2)
 def _piece_ids(path: str) -> PieceMemo:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -90,7 +89,7 @@ def pack_documents(docs: DataFrame, path: str, length: int = 2048, end_id: int =
     work_root(spark)
 
     def make():
-        memo, end = _piece_ids(path), np.array([end_id], "<u2").tobytes()
+        memo, end = kept(_piece_ids, path), np.array([end_id], "<u2").tobytes()
 
         def work(texts: list[str]) -> list:
             ids = [b"".join([*(b"".join(part) for part in memo(t)), end]) for t in texts]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -13,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecraft.llm.texts import text_batches
+from lakecraft.llm.texts import forget, kept, text_batches
 from lakecraft.workspace import new_folder, work_root
 
 SHINGLE = 5
@@ -26,7 +25,6 @@ _PLACE = 28  # bits for a shingle's position; the rest of a sort value is hash
 _WINDOW = pa.struct([("doc", pa.int64()), ("lc", pa.int64()), ("r", pa.int32())])
 
 
-@lru_cache(maxsize=1)
 def _word_hashes() -> dict[str, int]:
     return {}
 
@@ -43,7 +41,7 @@ def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     The last words of a text begin no shingle and have hash zero.
     """
-    known = _word_hashes()
+    known = kept(_word_hashes)
     split = [t.lower().split() for t in texts]
     new = set().union(*split).difference(known)
     if len(known) + len(new) > 600_000:
@@ -360,6 +358,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", t
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        forget()
         pairs = ((t, [(s["start_word"], s["end_word"]) for s in (part if part is not None else ())]) for t, part in zip(texts, spans))
         return pd.Series([None if t is None else without_words(t, part) for t, part in pairs], dtype=object)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.texts import map_texts
+from lakecraft.llm.texts import forget, map_texts
 
 #: In the order in which spans with one start are listed.
 SHAPES = {
@@ -29,7 +30,7 @@ _BARE = re.compile(r"""[^\s"'`,;(){}\[\]]+""")
 _BLANKS = re.compile(r"[ \t]*")
 # A type between a name's colon and the equals sign; what stands in brackets is taken out first.
 _TYPE = re.compile(r"""[ \t]*+(?:[&*]+(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?["']?[A-Za-z_][\w.]*+["'?*&]*+(?:[ \t]*+[|&][ \t]*+[A-Za-z_][\w.]*+)*+[ \t]*+""")
-_BRACKETS = re.compile(r"\[[^\[\]]*+\]|<[^<>]*+>")
+_BRACKETS = re.compile(r"([\[\]<>])")
 _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _CLASSES = [re.compile(x) for x in ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-z0-9\s]")]
 
@@ -67,9 +68,40 @@ def _name_before(text: str, end: int) -> str | None:
 
 
 def _is_type(part: str) -> bool:
-    while (less := _BRACKETS.sub("", part)) != part:
-        part = less
-    return bool(_TYPE.fullmatch(part))
+    """Whether the text names a type once everything in brackets is taken out."""
+    outside, opened = [], []
+    for token in _BRACKETS.split(part):
+        if token in ("[", "<"):
+            opened.append(token)
+        elif token == "]":
+            while opened and opened.pop() != "[":
+                pass
+        elif token == ">" and opened:
+            if opened[-1] == "<":
+                opened.pop()
+        elif not opened:
+            outside.append(token)
+    return not opened and bool(_TYPE.fullmatch("".join(outside)))
+
+
+class _Covered:
+    """Spans of which none lies in another, so that the last one to begin by some place also ends last."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self._starts, self._ends = [], []
+        for start, end in sorted(spans):
+            if not self.holds(start, end):
+                self.add(start, end)
+
+    def holds(self, start: int, end: int) -> bool:
+        at = bisect_right(self._starts, start) - 1
+        return at >= 0 and self._ends[at] >= end
+
+    def add(self, start: int, end: int) -> None:
+        at = to = bisect_left(self._starts, start)
+        while to < len(self._starts) and self._ends[to] <= end:
+            to += 1
+        self._starts[at:to], self._ends[at:to] = [start], [end]
 
 
 def lex_assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
@@ -109,14 +141,16 @@ def find_spans(text: str) -> list[dict]:
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     }
+    covered = _Covered((start, end) for start, end, _ in spans)
     constants: dict[str, tuple[int, int]] = {}
     for name, start, end, is_name in lex_assignments(text):
         known = constants.get(text[start:end]) if is_name else None
         at, to = constants[name] = known or (start, end)
-        if name_weight(name) < 2 or any(a <= at and to <= b for a, b, _ in spans):
+        if name_weight(name) < 2 or covered.holds(at, to):
             continue
         if score_literal(name, text[at:to]) >= THRESHOLD:
             spans.add((at, to, "constant" if known else "named"))
+            covered.add(at, to)
     return [{"kind": k, "start": a, "end": b} for a, b, k in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))]
 
 
@@ -147,6 +181,7 @@ def redact_texts(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def run(texts: pd.Series) -> pd.Series:
+        forget()
         return texts.map(redact, na_action="ignore")
 
     return run(text)

@@ -22,33 +22,64 @@ _PIECE = re.compile(rf"{_BLANK}*{_FULL}+|{_BLANK}+")
 _CUT = re.compile(rf"(?<={_FULL})(?={_BLANK})")
 
 
+# The longest piece that is worth remembering; longer ones, as in scripts without spaces, hardly ever come again.
+_LONGEST = 40
+
+
+class _Worker:
+    """What this Python worker remembers between tasks: one thing, and whether the present task asked for it."""
+
+    name, held, asked = None, None, False
+
+
+def kept(build: Callable, *args):
+    """``build(*args)``, remembered in this worker until a task needs something else.
+
+    Workers outlive their tasks. If each stage left its memory behind, they would add up.
+    """
+    name = build.__module__, build.__qualname__, args
+    if _Worker.name != name:
+        forget()
+        _Worker.name, _Worker.held = name, build(*args)
+    _Worker.asked = True
+    return _Worker.held
+
+
+def forget() -> None:
+    """Drop what this worker remembers."""
+    _Worker.name = _Worker.held = None
+
+
 def map_texts(
-    docs: DataFrame, make: Callable[[], Callable[[list[str]], list]], fields: str, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, make: Callable[[], Callable[[list[str]], list]], fields: str, key: str = "doc_id", text: str = "text", size: int = BATCH_BYTES
 ) -> DataFrame:
     """For each row its key and the columns ``fields`` (DDL) that ``make()(texts)`` gives; a null text is empty.
 
-    ``make`` runs once per task. The function it returns gets texts of about BATCH_BYTES at a time,
+    ``make`` runs once per task. The function it returns gets texts of about ``size`` bytes at a time,
     one longer text alone, and returns one sequence per field.
     """
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), *T.StructType.fromDDL(fields)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _Worker.asked = False
         work, target = make(), to_arrow_schema(schema)
-        for keys, texts in text_batches(batches):
+        if not _Worker.asked:
+            forget()
+        for keys, texts in text_batches(batches, size):
             arrays = [pa.array(c, f.type) for c, f in zip(work(texts), list(target)[1:])]
             yield pa.RecordBatch.from_arrays([keys.cast(target[0].type), *arrays], schema=target)
 
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Keys and texts of (key, text) batches, about BATCH_BYTES at a time."""
+def text_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Keys and texts of (key, text) batches, about ``size`` bytes at a time."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype("int64"))
         start = 0
         while start < len(ends):
             base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + BATCH_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
             part = batch.slice(start, stop - start)
             yield part.column(0), [x or "" for x in part.column(1).to_pylist()]
             start = stop
@@ -84,6 +115,9 @@ class PieceMemo:
                 for batch in _balanced(new):
                     self._known.update(zip(batch, self._encode(batch)))
             yield list(map(self._known.__getitem__, pieces))
+            for piece in new:
+                if len(piece) > _LONGEST:
+                    del self._known[piece]
 
 
 def _balanced(pieces: Iterable[str]) -> Iterator[list[str]]:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.texts import PieceMemo, map_texts
+from lakecraft.llm.texts import PieceMemo, kept, map_texts
 
 
-@lru_cache(maxsize=2)
 def _piece_lengths(path: str) -> PieceMemo:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -30,7 +28,7 @@ def count_tokens(docs: DataFrame, path: str, limit: int = 1024, key: str = "doc_
     """
 
     def make():
-        lengths = _piece_lengths(path)
+        lengths = kept(_piece_lengths, path)
         return lambda texts: [[len(t.encode()) for t in texts], [sum(map(sum, lengths(t))) for t in texts]]
 
     counted = map_texts(docs, make, "n_bytes long, n_tokens long", key, text)

@@ -11,10 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecraft.llm.texts import map_texts, text_batches
+from lakecraft.llm.texts import forget, map_texts, text_batches
+from lakecraft.workspace import work_root
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BLOCK = 128
+_FIT_WORDS = 500_000
+_SCORED_BYTES = 1 << 20
 _LEVELS = 4
 
 
@@ -85,19 +88,24 @@ def marginals(classes: np.ndarray, first: np.ndarray, model: ChainModel) -> np.n
     return both[1] / both.sum(0)
 
 
-def _fit_chain(classes: np.ndarray, first: np.ndarray, tags: np.ndarray, model: ChainModel, rounds: int = 40) -> None:
-    """Maximise the likelihood of the tags by gradient steps: observed minus expected counts."""
-    inner = np.flatnonzero(~first)
-    seen = np.bincount(classes, weights=tags, minlength=_LEVELS + 1)
-    moves = np.bincount(2 * tags[inner - 1] + tags[inner], minlength=4).reshape(2, 2)
-    total = np.maximum(np.bincount(classes, minlength=_LEVELS + 1), 1)
+def _fit_chain(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], model: ChainModel, rounds: int = 40) -> None:
+    """Maximise the likelihood of the tags by gradient steps: observed minus expected counts, summed over (classes, first, tags)."""
+    seen, total, moves = np.zeros(_LEVELS + 1), np.zeros(_LEVELS + 1), np.zeros((2, 2))
+    for classes, first, tags in parts:
+        inner = np.flatnonzero(~first)
+        seen += np.bincount(classes, weights=tags, minlength=_LEVELS + 1)
+        total += np.bincount(classes, minlength=_LEVELS + 1)
+        moves += np.bincount(2 * tags[inner - 1] + tags[inner], minlength=4).reshape(2, 2)
     for _ in range(rounds):
-        forward, backward, steps = messages(classes, first, model)
-        both = forward * backward
-        expected = np.bincount(classes, weights=both[1] / both.sum(0), minlength=_LEVELS + 1)
-        pairs = forward[:, None, inner - 1] * steps[:, :, inner] * backward[None, :, inner]
-        pairs = (pairs / pairs.sum((0, 1))).sum(2)
-        model.emission += 4 * (seen - expected) / total - 0.01 * model.emission
+        expected, pairs = np.zeros(_LEVELS + 1), np.zeros((2, 2))
+        for classes, first, _ in parts:
+            inner = np.flatnonzero(~first)
+            forward, backward, steps = messages(classes, first, model)
+            both = forward * backward
+            expected += np.bincount(classes, weights=both[1] / both.sum(0), minlength=_LEVELS + 1)
+            each = forward[:, None, inner - 1] * steps[:, :, inner] * backward[None, :, inner]
+            pairs += (each / each.sum((0, 1))).sum(2)
+        model.emission += 4 * (seen - expected) / np.maximum(total, 1) - 0.01 * model.emission
         model.transition += (moves - pairs) / np.maximum(moves.sum(1, keepdims=True), 1) - 0.01 * model.transition
 
 
@@ -118,16 +126,21 @@ def _fit_score(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_toxicity(labelled: DataFrame, max_docs: int = 20_000, max_chains: int = 1_000) -> ChainModel:
-    """Learn from rows of (doc_id, text, toxic).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max_chains: int = 1_000) -> ChainModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) name.
 
     The word classes come from at most ``max_docs`` texts; the weights from at most ``max_chains`` of them.
-    Both samples are chosen by a hash of doc_id. A word of a toxic text whose class
-    is not 0 counts as a toxic token. Without a toxic and a clean text nothing is learned and no text is toxic.
+    Both samples are chosen by a hash of doc_id from the labels alone, so that no other text is moved. A word of a
+    toxic text whose class is not 0 counts as a toxic token. Words in fewer than one of 400 toxic texts, or in
+    fewer than three, say too little to have a class. Without a toxic and a clean text nothing is learned and no
+    text is toxic.
     """
-    ids = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
-    chosen = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))  # bounded by max_docs
-    sample = labelled.select("doc_id", "text").join(chosen, "doc_id")
+    work_root(docs.sparkSession)
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    ids = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
+    chosen = ids.orderBy(*order).limit(max_docs).checkpoint()
+    texts = docs.select("doc_id", "text")
+    sample = texts.join(F.broadcast(chosen.select("doc_id")), "doc_id")  # bounded by max_docs
     words = map_texts(sample, lambda: lambda texts: [[list(set(_WORD.findall(t.lower()))) for t in texts]], "words array<string>")
     counts = chosen.agg(F.sum("toxic"), F.count("*")).first()
     model = ChainModel()
@@ -138,36 +151,39 @@ def fit_toxicity(labelled: DataFrame, max_docs: int = 20_000, max_chains: int =
     ratio = ((F.col("bad") - F.sqrt("bad")) / toxic) / ((F.col("n") - F.col("bad") + 0.5) / clean)
     level = F.floor(F.log2(ratio) - 2).cast("int")
     known = (
-        words.join(chosen, "doc_id")
+        words.join(F.broadcast(chosen), "doc_id")
         .select(F.explode("words").alias("word"), "toxic")
         .groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
         .where((F.col("bad") >= max(3, toxic // 400)) & (level >= 1))
-        .orderBy(F.desc("bad"), "word")
-        .limit(5_000)
     )
     model.classes = {r["word"]: min(r["level"], _LEVELS) for r in known.select("word", level.alias("level")).collect()}
 
-    chains = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_chains))  # bounded by max_chains
+    chains = F.broadcast(chosen.orderBy(*order).limit(max_chains))  # bounded by max_chains
     rows = (
-        map_texts(
-            labelled.select("doc_id", "text").join(chains, "doc_id"),
-            lambda: lambda texts: [[model.word_classes(t).tobytes() for t in texts]],
-            "classes binary",
-        )
+        map_texts(texts.join(chains.select("doc_id"), "doc_id"), lambda: lambda texts: [[model.word_classes(t).tobytes() for t in texts]], "classes binary")
         .join(chains, "doc_id")
         .where("length(classes) > 0")
         .orderBy("doc_id")
         .collect()
     )
-    sequences = [np.frombuffer(r["classes"], "u1") for r in rows]
     label = np.array([r["toxic"] for r in rows])
     if len(set(label.tolist())) < 2:
         return ChainModel()
-    classes, lengths = np.concatenate(sequences), [len(s) for s in sequences]
-    first = _first(lengths)
-    _fit_chain(classes, first, ((classes > 0) & (np.repeat(label, lengths) == 1)).astype(int), model)
-    model.score = _fit_score(_summary(classes, first, marginals(classes, first, model)), label)
+    parts, at = [], 0
+    while at < len(rows):
+        # Texts side by side up to a bounded number of words, a longer one alone.
+        to = at + 1
+        size = len(rows[at]["classes"])
+        while to < len(rows) and size + len(rows[to]["classes"]) <= _FIT_WORDS:
+            size += len(rows[to]["classes"])
+            to += 1
+        sequences = [np.frombuffer(r["classes"], "u1") for r in rows[at:to]]
+        classes, lengths = np.concatenate(sequences), [len(s) for s in sequences]
+        parts.append((classes, _first(lengths), ((classes > 0) & (np.repeat(label[at:to], lengths) == 1)).astype(int)))
+        at = to
+    _fit_chain(parts, model)
+    model.score = _fit_score(np.concatenate([_summary(classes, first, marginals(classes, first, model)) for classes, first, _ in parts]), label)
     return model
 
 
@@ -192,9 +208,10 @@ def without_toxic(docs: DataFrame, model: ChainModel, text: str = "text") -> Dat
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
+        forget()
         column = pa.Array.from_pandas(texts, type=pa.string())
         batch = pa.RecordBatch.from_arrays([pa.array(range(len(column))), column], ["row", "text"])
-        scores = [_score_texts(part, model)[0] for _, part in text_batches([batch])]
+        scores = [_score_texts(part, model)[0] for _, part in text_batches([batch], _SCORED_BYTES)]
         return pd.Series(np.concatenate([*scores, []]) < 0.5)
 
     return docs.where(clean(text))
@@ -220,7 +237,7 @@ def score_toxicity(docs: DataFrame, model: ChainModel, spans: bool = True, key:
 
         return work
 
-    return map_texts(docs, make, "score double, predicted int, spans array<struct<start: long, end: long>>", key, text)
+    return map_texts(docs, make, "score double, predicted int, spans array<struct<start: long, end: long>>", key, text, _SCORED_BYTES)
 
 
 def held_out(key: Column) -> Column:

@@ -147,8 +147,8 @@ def audited_beam(graph: SmallWorld, cosine: float, recall: float = 0.95, seed: i
     return min(beam, n)
 
 
-def near_nodes(graph: SmallWorld, queries: np.ndarray, beam: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, node) for the nodes found with at least that cosine.
+def near_nodes(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, beam: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(query, node) for the nodes found with at least that cosine; ``exact`` are the graph's vectors in double precision.
 
     A beam full of such nodes may have left out others, so those queries are compared with every node.
     """
@@ -168,7 +168,7 @@ def near_nodes(graph: SmallWorld, queries: np.ndarray, beam: int, cosine: float)
     sure = score >= cosine + 1e-4
     unsure = np.flatnonzero(~sure)
     for part in np.array_split(unsure, -(-len(unsure) // 65_536) or 1):
-        sure[part] = np.einsum("ij,ij->i", queries[row[part]], graph.vectors[other[part]]) >= cosine
+        sure[part] = np.einsum("ij,ij->i", queries[row[part]], exact[other[part]]) >= cosine
     return row[sure], other[sure]
 
 
@@ -203,8 +203,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_7
     own = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
-        graph = SmallWorld(_unit(frame["embedding"]).astype("f4"))
-        held = pickle.dumps((graph, audited_beam(graph, cosine), frame["id"].to_numpy()), 5)
+        exact = _unit(frame["embedding"])
+        graph = SmallWorld(exact.astype("f4"))
+        held = pickle.dumps((graph, exact, audited_beam(graph, cosine), frame["id"].to_numpy()), 5)
         return pd.DataFrame({"shard": frame["shard"].iloc[:1], "graph": [held]})
 
     graphs = distinct.withColumn("shard", own).groupBy("shard").applyInPandas(build, "shard int, graph binary").checkpoint()
@@ -212,15 +213,16 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_7
     def look_up(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         parts = [np.empty((2, 0), "i8")]
         if len(asked) and len(held):
-            graph, beam, ids = pickle.loads(held["graph"].iloc[0])
+            graph, held_exact, beam, ids = pickle.loads(held["graph"].iloc[0])
             names = asked["id"].to_numpy()
             exact = _unit(asked["embedding"])
             for at in range(0, len(exact), _BATCH):
-                row, other = near_nodes(graph, exact[at : at + _BATCH], beam, cosine)
+                row, other = near_nodes(graph, held_exact, exact[at : at + _BATCH], beam, cosine)
                 parts.append(np.stack(stars(names[at + row], ids[other])))
         return pd.DataFrame(dict(zip("ab", stars(*np.concatenate(parts, 1)))))
 
-    chunks = max(1, shards * 4)
+    # A graph is sent to few chunks of many queries, so that graphs don't outweigh the queries.
+    chunks = max(4, -(-shards // 4))
     chunk = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(chunks)).cast("int").alias("chunk")
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
     every_chunk = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk")

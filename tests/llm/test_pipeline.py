@@ -37,15 +37,15 @@ def test_stages(spark, scratch):
         kept.append(docs)
     clean = {i for i in range(200) if i % 4} | {900, 901, None}
     assert {r["doc_id"] for r in kept[0].collect()} == clean and kept[0].columns == [c.split()[0] for c in schema.split(", ")]
-    # A null text and an empty one have the same fingerprint, so one of them goes.
-    assert {r["doc_id"] for r in kept[1].collect()} == clean - {51, 901}
+    # Nothing can be said about a null text, so it stays and pushes no other out.
+    assert {r["doc_id"] for r in kept[1].collect()} == clean - {51}
     cut = {r["doc_id"]: r for r in kept[2].collect()}
-    assert set(cut) == clean - {51, 901}
+    assert set(cut) == clean - {51}
     assert " ".join(shared) in cut[61]["text"] and " ".join(shared[:50]) not in cut[62]["text"]
     assert cut[62]["n_chars"] == len(cut[62]["text"]) and cut[1]["text"] == " ".join(texts[1])
     redacted = {r["doc_id"]: r["text"] for r in kept[3].collect()}
     assert "Zr8k" not in redacted[63] and redacted[1] == " ".join(texts[1]) and redacted[900] is None
-    assert {r["doc_id"] for r in kept[4].collect()} == clean - {51, 901}
+    assert {r["doc_id"] for r in kept[4].collect()} == clean - {51}
 
 
 def test_rows_that_share_a_key_are_judged_apart(spark, scratch):
@@ -58,7 +58,6 @@ def test_rows_that_share_a_key_are_judged_apart(spark, scratch):
     assert sorted(map(tuple, cut)) == sorted([(1, one), (2, ""), (2, two), (3, three), (3, "")])
 
 
-def test_batches_keep_every_row(spark, odd_docs, monkeypatch):
-    monkeypatch.setattr("lakecraft.llm.texts.BATCH_BYTES", 5)
-    lengths = map_texts(odd_docs, lambda: lambda texts: [[len(t) for t in texts]], "n long")
+def test_batches_keep_every_row(spark, odd_docs):
+    lengths = map_texts(odd_docs, lambda: lambda texts: [[len(t) for t in texts]], "n long", size=5)
     assert sorted(r["n"] for r in lengths.collect()) == sorted(len(r["text"] or "") for r in odd_docs.collect())

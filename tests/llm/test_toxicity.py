@@ -44,7 +44,7 @@ def test_learns_offending_words(spark, odd_docs):
                 text.insert(draw.randrange(60), bad)
         rows.append((i, " ".join(text), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(docs.where("doc_id < 300"))
+    model = fit_toxicity(docs, docs.where("doc_id < 300"))
     scored = score_toxicity(docs.where("doc_id >= 300"), model).collect()
     assert sum(r["predicted"] == (r["doc_id"] % 4 == 0) for r in scored) >= 98
     texts = {i: t for i, t, _ in rows}
@@ -54,12 +54,12 @@ def test_learns_offending_words(spark, odd_docs):
     odd = score_toxicity(odd_docs, model).collect()
     assert len(odd) == odd_docs.count() and all(0 <= r["score"] < 0.5 and not r["predicted"] for r in odd)
     for nothing in (docs.limit(0), docs.where("toxic = 0")):
-        assert score_toxicity(docs.limit(5), fit_toxicity(nothing)).agg({"predicted": "sum"}).first()[0] == 0
+        assert score_toxicity(docs.limit(5), fit_toxicity(docs, nothing)).agg({"predicted": "sum"}).first()[0] == 0
 
 
 def test_learns_from_the_end_of_long_texts(spark):
     # Made-up texts; "xblah" is toxic in this test.
     rows = [(i, "word " * 4_200 + ("xblah " * 5 if i % 2 else "word"), i % 2) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scored = score_toxicity(docs, fit_toxicity(docs)).collect()
+    scored = score_toxicity(docs, fit_toxicity(docs, docs)).collect()
     assert all(r["predicted"] == r["doc_id"] % 2 for r in scored)
