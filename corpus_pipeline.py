@@ -22,13 +22,13 @@ from lakecraft.workspace import new_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the model learned from the labels predicts to be toxic."""
     labels = labels_to_learn(spark, sf_dir)
-    return without_toxic(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return without_toxic(docs, fit_toxicity(docs, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with fingerprints a few bits apart: the one with the smallest key."""
     rows = _numbered(docs)
-    return rows.join(group_alike(rows, key="_row").where("_row <> component_id").select("_row"), "_row", "left_anti").select(docs.columns)
+    return rows.join(group_alike(rows.where("text IS NOT NULL"), key="_row").where("_row <> component_id").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
