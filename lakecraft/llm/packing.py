@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,24 +19,50 @@ from lakecraft.llm.texts import PieceMemo, kept, map_texts
 from lakecraft.workspace import new_folder, work_root
 
 _DIMENSIONS, _BITS = 4, 12
-_MARK = "\0 \0"
+# How the vocabulary's texts are split into words once they are in lower case; each word is encoded by itself.
+WORD_PATTERN = r"'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+_MOST_WORDS = 600_000
 
 
-def _piece_ids(path: str) -> PieceMemo:
+def _piece_ids(path: str, pattern: str) -> PieceMemo:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    # One call for many pieces costs less than many short ones. No piece can hold the mark: white space only begins a piece.
-    tokenizer.add_special_tokens([_MARK])
+    special = [regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    split = regex.compile("|".join([*special, pattern]))
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("ids are kept in 16 bits; this vocabulary is larger")
-    mark = tokenizer.token_to_id(_MARK)
+    known: dict[str, bytes] = {}
+    plain_word = regex.compile(r"\p{L}+").fullmatch
+
+    ends = np.zeros(1 << 16, bool)
+    ends[[i for word, i in tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
+
+    def words_of(piece: str) -> list[str]:
+        # Characters that normalisation would put together or take apart are left to the tokenizer.
+        return split.findall(piece) if piece.isascii() or is_normalized("NFC", piece) and "\u0130" not in piece else [piece]
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        # In one text the words cost half as much. Each ends with the only id that marks a word's end.
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u2")
+        cuts = [0, *(2 * np.flatnonzero(ends[ids]) + 2).tolist()]
+        if len(cuts) == len(words) + 1 and cuts[-1] == 2 * len(ids):
+            held = ids.tobytes()
+            return (held[a:b] for a, b in zip(cuts, cuts[1:]))
+        return (np.array(e.ids, "<u2").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
-        ids = np.array(tokenizer.encode_batch_fast([_MARK.join(pieces)], add_special_tokens=False)[0].ids, "<u2")
-        ends, held = [*(2 * np.flatnonzero(ids == mark)).tolist(), 2 * len(ids)], ids.tobytes()
-        return (held[start:end] for start, end in zip([0, *(end + 2 for end in ends)], ends))
+        words = list(map(words_of, pieces))
+        if new := set().union(*words).difference(known):
+            if len(known) + len(new) > _MOST_WORDS:
+                known.clear()
+                new = set().union(*words)
+            plain = [w for w in new if plain_word(w)]
+            known.update(zip(plain, encode_words(plain)))
+            others = list(new.difference(plain))
+            known.update((w, np.array(e.ids, "<u2").tobytes()) for w, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)))
+        return (b"".join(map(known.__getitem__, each)) for each in words)
 
     # Encoding is by far the dearest step, so more pieces are remembered than elsewhere: about 250 MB a worker.
     return PieceMemo(encode, 1_200_000)
@@ -76,12 +104,15 @@ def _curve_key(ids: list[bytes]) -> np.ndarray:
     return hilbert_keys(((np.tanh(4 * means) + 1) / 2 * ((1 << _BITS) - 1)).astype("u8"))
 
 
-def pack_documents(docs: DataFrame, path: str, length: int = 2048, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, path: str, length: int = 2048, end_id: int = 1, key: str = "doc_id", text: str = "text", pattern: str = WORD_PATTERN
+) -> DataFrame:
     """Pieces of documents that fill sequences of ``length`` ids; only the last sequence may have room left.
 
     Per piece: key, start (the document's ids before it), length, ids (little-endian unsigned 32-bit),
     doc_tokens, sequence_id and offset (from 0 in the sequence). Each document is its ids by the ``tokenizers``
     file ``path``, which every worker can read, and then ``end_id``; a null or empty text is ``end_id`` alone.
+    ``pattern`` finds the words that the vocabulary encodes one by one.
     Documents follow each other along a Hilbert curve through their projected bags of ids. Repeated rows and
     null keys are packed like any others.
     """
@@ -89,10 +120,10 @@ def pack_documents(docs: DataFrame, path: str, length: int = 2048, end_id: int =
     work_root(spark)
 
     def make():
-        memo, end = kept(_piece_ids, path), np.array([end_id], "<u2").tobytes()
+        memo, end = kept(_piece_ids, path, pattern), np.array([end_id], "<u2").tobytes()
 
         def work(texts: list[str]) -> list:
-            ids = [b"".join([*(b"".join(part) for part in memo(t)), end]) for t in texts]
+            ids = [b"".join([*pieces, end]) for pieces in memo.many(texts)]
             return [ids, [len(i) // 2 for i in ids], _curve_key(ids)]
 
         return work

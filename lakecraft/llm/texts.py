@@ -107,17 +107,34 @@ class PieceMemo:
     def __call__(self, text: str) -> Iterator[list]:
         """For each segment of the text, what its pieces encode to."""
         for segment in segments(text):
-            pieces = _PIECE.findall(segment)
-            if new := set(pieces).difference(self._known):
-                if len(self._known) + len(new) > self._limit:
-                    self._known.clear()
-                    new = set(pieces)
-                for batch in _balanced(new):
-                    self._known.update(zip(batch, self._encode(batch)))
+            yield from self._looked_up([_PIECE.findall(segment)])
+
+    def many(self, texts: list[str]) -> Iterator[list]:
+        """For each text what its pieces encode to; new pieces of all of them are encoded together."""
+        start = 0
+        while start < len(texts):
+            stop, size = start + 1, len(texts[start])
+            while stop < len(texts) and size + len(texts[stop]) <= SEGMENT_CHARS:
+                size += len(texts[stop])
+                stop += 1
+            if size <= SEGMENT_CHARS:
+                yield from self._looked_up([_PIECE.findall(t) for t in texts[start:stop]])
+            else:
+                yield [x for part in self(texts[start]) for x in part]
+            start = stop
+
+    def _looked_up(self, parts: list[list[str]]) -> Iterator[list]:
+        if new := set().union(*parts).difference(self._known):
+            if len(self._known) + len(new) > self._limit:
+                self._known.clear()
+                new = set().union(*parts)
+            for batch in _balanced(new):
+                self._known.update(zip(batch, self._encode(batch)))
+        for pieces in parts:
             yield list(map(self._known.__getitem__, pieces))
-            for piece in new:
-                if len(piece) > _LONGEST:
-                    del self._known[piece]
+        for piece in new:
+            if len(piece) > _LONGEST:
+                del self._known[piece]
 
 
 def _balanced(pieces: Iterable[str]) -> Iterator[list[str]]:
