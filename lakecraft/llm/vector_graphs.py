@@ -180,7 +180,7 @@ def _unit(column: pd.Series) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_768, block: int = 4_096) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 65_536, block: int = 4_096) -> DataFrame:
     """Per row of (vec_id, embedding): vec_id, n_links (other vectors with at least that cosine), component_id and kept.
 
     Equal vectors are compared once. Every vector is looked up in the graph of every shard, with a beam that
@@ -189,6 +189,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, shard_size: int = 32_7
     pairs inside each component are then checked in blocks for n_links. Vectors that are null, zero or hold a
     null or non-finite component link with nothing; shorter ones act as if padded with zeros.
     """
+    # Every vector is looked up once for each shard, so fewer and larger shards cost less; long vectors need smaller ones.
     work_root(vectors.sparkSession)
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
