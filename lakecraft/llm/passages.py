@@ -196,9 +196,13 @@ def repeated_passages(
 
     Windows that share a min-hash link each document to the first document with that shingle. Linked stretches
     on which at least ``agree`` of the ``hashes`` hash functions overlap are compared word by word. Where no
-    passage is found so, stretches that share two min-hashes are compared with the next documents that have
-    both, until a passage is found or no earlier document is left. Rows with a null key take no part, and rows that share a key count as versions of one
-    document; a null or short text has no passages.
+    passage is found so, stretches that share two min-hashes are linked to the next documents that have both,
+    and compared where one more hash function than ``agree`` overlaps, until a passage is found or no earlier
+    document is left. Of five functions at least three agree on 94 % of the passages with a similarity of 0.8
+    and on 99 % of those with 0.9, but hardly ever on text that shares no more than a phrase.
+
+    Rows with a null key take no part, and rows that share a key count as versions of one document; a null or
+    short text has no passages.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -220,11 +224,11 @@ def repeated_passages(
         at = F.shiftright(f"{side}.lc", 32)
         return [F.col(f"{side}.doc").alias("doc"), at.alias("at"), F.expr(f"{side}.lc & 4294967295").alias("l"), F.col(f"{side}.r").cast("long").alias("r")]
 
-    def compare(links: DataFrame) -> DataFrame:
+    def compare(links: DataFrame, agree: int) -> DataFrame:
         return _compare(docs, _stretches(links), width, similarity, agree, key, text)
 
     bit = F.expr("1 << cast(key & 15 AS int)").alias("hash")
-    found = compare(shared.select(bit, F.struct(*place("w")).alias("w"), F.struct(*place("to")).alias("to")))
+    found = compare(shared.select(bit, F.struct(*place("w")).alias("w"), F.struct(*place("to")).alias("to")), agree)
 
     # Windows with a third document to their key; ``seek`` where no passage is found yet, ``hold`` where no exact copy is.
     crowded = shared.groupBy("key").agg(F.min("w.doc").alias("low"), F.max("w.doc").alias("high")).where("low < high").select("key")
@@ -246,7 +250,7 @@ def repeated_passages(
         whole = F.struct("doc", "at", "l", "r")
         holders = pairs.where(F.col("hold") & F.col("rank").between(low, high)).select("pair", whole.alias("to"))
         links = seeking.where(F.col("rank") >= low).select("pair", "hash", whole.alias("w")).join(holders, "pair").where("to.doc < w.doc")
-        new = compare(links)
+        new = compare(links, min(agree + 1, hashes))
         found = found.union(new)
         spans = new.groupBy(F.col(key).alias("doc")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
         seeking = seeking.join(spans, "doc", "left").where(~_covered("spans", "at", "also")).drop("spans").checkpoint()
