@@ -196,9 +196,8 @@ def repeated_passages(
 
     Windows that share a min-hash link each document to the first document with that shingle. Linked stretches
     on which at least ``agree`` of the ``hashes`` hash functions overlap are compared word by word. Where no
-    passage is found so, stretches that share two min-hashes are linked to the next documents that have both,
-    and compared where one more hash function than ``agree`` overlaps, until a passage is found or no earlier
-    document is left. Of five functions at least three agree on 94 % of the passages with a similarity of 0.8
+    passage is found so, stretches that share one more min-hash than ``agree`` are compared with the next
+    documents that have them all, until a passage is found or no earlier document is left. Of five functions at least three agree on 94 % of the passages with a similarity of 0.8
     and on 99 % of those with 0.9, but hardly ever on text that shares no more than a phrase.
 
     Rows with a null key take no part, and rows that share a key count as versions of one document; a null or
@@ -241,46 +240,58 @@ def repeated_passages(
     )
     wanted = marked.where("seek").select("key").distinct()
     by_doc = marked.where("seek OR hold").join(wanted, "key").groupBy("doc").agg(F.collect_list(F.struct("key", "at", "l", "r", "seek", "hold")).alias("w"))
-    fields = "pair long, doc long, at long, also long, l long, r long, hash int, seek boolean, hold boolean"
-    pairs = by_doc.mapInArrow(lambda batches: _window_pairs(batches, width, agree == 1), fields)
-    earlier = F.count_if("hold").over(Window.partitionBy("pair").orderBy("doc", "at", "l").rowsBetween(Window.unboundedPreceding, 0))
-    pairs = pairs.withColumn("rank", earlier).checkpoint()
-    seeking, low, high = pairs.where("seek"), 1, 8
+    fields = "set long, doc long, at long, first long, last long, l long, r long, hash int, seek boolean, hold boolean"
+    more = min(agree + 1, hashes)
+    sets = by_doc.mapInArrow(lambda batches: _window_sets(batches, width, more), fields).where("seek OR hold")
+    earlier = F.count_if("hold").over(Window.partitionBy("set").orderBy("doc", "at", "l").rowsBetween(Window.unboundedPreceding, 0))
+    sets = sets.withColumn("rank", earlier).checkpoint()
+    seeking, low, high = sets.where("seek"), 1, 8
     while not seeking.where(F.col("rank") >= low).isEmpty():
         whole = F.struct("doc", "at", "l", "r")
-        holders = pairs.where(F.col("hold") & F.col("rank").between(low, high)).select("pair", whole.alias("to"))
-        links = seeking.where(F.col("rank") >= low).select("pair", "hash", whole.alias("w")).join(holders, "pair").where("to.doc < w.doc")
-        new = compare(links, min(agree + 1, hashes))
+        holders = sets.where(F.col("hold") & F.col("rank").between(low, high)).select("set", whole.alias("to"))
+        links = seeking.where(F.col("rank") >= low).select("set", "hash", whole.alias("w")).join(holders, "set").where("to.doc < w.doc")
+        new = compare(links, more)
         found = found.union(new)
         spans = new.groupBy(F.col(key).alias("doc")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
-        seeking = seeking.join(spans, "doc", "left").where(~_covered("spans", "at", "also")).drop("spans").checkpoint()
+        seeking = seeking.join(spans, "doc", "left").where(~_covered("spans", "first", "last")).drop("spans").checkpoint()
         low, high = high + 1, 8 * high
     return found.distinct()
 
 
-def _covered(spans: str | Column, at: str, also: str) -> Column:
-    """Whether one of the spans holds both places."""
-    held = F.exists(spans, lambda s: (s["start_word"] <= F.least(at, also)) & (F.greatest(at, also) < s["end_word"]))
+def _covered(spans: str | Column, first: str, last: str) -> Column:
+    """Whether one of the spans holds both places, the earlier one given first."""
+    held = F.exists(spans, lambda s: (s["start_word"] <= F.col(first)) & (F.col(last) < s["end_word"]))
     return F.coalesce(held, F.lit(False))
 
 
-def _window_pairs(batches: Iterable[pa.RecordBatch], width: int, single: bool) -> Iterator[pa.RecordBatch]:
-    """Per document, the stretches on which two hash functions keep their minima; with ``single`` also each window alone."""
+def _window_sets(batches: Iterable[pa.RecordBatch], width: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Per document, the stretches on which ``size`` hash functions keep their minima.
+
+    Windows are sorted by the place of their minimum, so those that can join a stretch are neighbours.
+    """
     for batch in batches:
         for doc, windows in zip(batch.column("doc").to_pylist(), batch.column("w")):
-            name, at, left, right, seek, hold = (x.to_numpy(zero_copy_only=False) for x in windows.values.flatten())
+            columns = [x.to_numpy(zero_copy_only=False) for x in windows.values.flatten()]
+            order = np.argsort(columns[1], kind="stable")
+            name, at, left, right, seek, hold = (x[order] for x in columns)
+            function = name & 15
             for start in range(0, len(name), _BLOCK):
-                i = np.arange(start, min(start + _BLOCK, len(name)))[:, None]
-                low, high = np.maximum(left[i], left), np.minimum(right[i], right)
-                fits = (high - low >= width - 1) & (np.minimum(at[i], at) >= low) & (np.maximum(at[i], at) <= high)
-                fits &= ((name[i] & 15) < (name & 15)) | (single & (i == np.arange(len(name))))
-                fits &= seek[i] | seek | hold[i] | hold
-                row, j = np.nonzero(fits)
-                i = row + start
-                pair = _mix(name[i].view("u8") + _mix(name[j].view("u8"))).view("i8")
-                bits = (1 << (name[i] & 15) | 1 << (name[j] & 15)).astype("i4")
-                columns = [pair, np.full(len(i), doc), at[i], at[j], low[row, j], high[row, j], bits, seek[i] | seek[j], hold[i] | hold[j]]
-                names = ["pair", "doc", "at", "also", "l", "r", "hash", "seek", "hold"]
+                one = np.arange(start, min(start + _BLOCK, len(name)))  # the window whose minimum stands for the stretch
+                one = one[right[one] - left[one] >= width - 1]
+                low, high, first, last, end = left[one], right[one], at[one], at[one], one
+                title, bits, seeks, holds = _mix(name[one].view("u8")), 1 << function[one], seek[one], hold[one]
+                for _ in range(size - 1):
+                    begin = np.searchsorted(at, low)
+                    count = np.searchsorted(at, high, "right") - begin
+                    i = np.repeat(np.arange(len(one)), count)
+                    j = np.arange(len(i)) + np.repeat(begin - np.cumsum(count) + count, count)
+                    a, b, x, y = np.maximum(low[i], left[j]), np.minimum(high[i], right[j]), np.minimum(first[i], at[j]), np.maximum(last[i], at[j])
+                    fits = np.flatnonzero((function[j] > function[end[i]]) & (b - a >= width - 1) & (a <= x) & (y <= b))
+                    low, high, first, last, i, end = a[fits], b[fits], x[fits], y[fits], i[fits], j[fits]
+                    title, bits = _mix(title[i] + name[end].view("u8")), bits[i] | 1 << function[end]
+                    one, seeks, holds = one[i], seeks[i] | seek[end], holds[i] | hold[end]
+                columns = [title.view("i8"), np.full(len(one), doc), at[one], first, last, low, high, bits.astype("i4"), seeks, holds]
+                names = ["set", "doc", "at", "first", "last", "l", "r", "hash", "seek", "hold"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 

@@ -1,8 +1,10 @@
 """Near-duplicate and search jobs against brute force on small made-up rows, odd ones included."""
 
+import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +141,51 @@ def test_passages_behind_an_earlier_weaker_version(spark):
     assert {(r["doc_id"], r["source_id"]) for r in found} == {(3 * i + 2, 3 * i + 1) for i in range(40)}
 
 
+def test_recall_of_edited_passages_behind_a_weaker_version(spark):
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    draw, rows, alike = random.Random(12), [], {}
+    for i in range(150):
+        passage = _made_up_words(draw, draw.randrange(60, 200))
+        weaker, edited = list(passage), list(passage)
+        weaker[::12] = _made_up_words(draw, len(weaker[::12]))
+        for at in draw.sample(range(len(passage)), draw.randrange(len(passage) // 45 + 1)):
+            edited[at] = "zzzz"
+        one, two = shingles(passage), shingles(edited)
+        if len(one & two) >= 0.8 * len(one | two):
+            alike[3 * i + 2] = len(one & two) / len(one | two)
+        for j, words in enumerate((weaker, passage, edited)):
+            rows.append((3 * i + j, " ".join(_made_up_words(draw, 30) + words + _made_up_words(draw, 30))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r["doc_id"] for r in found.collect() if r["source_id"] == r["doc_id"] - 1}
+    for low, high in ((0.8, 0.9), (0.9, 1), (1, 2)):
+        wanted = {i for i, x in alike.items() if low <= x < high}
+        assert len(wanted) > 20 and len(wanted & got) >= 0.9 * len(wanted), (low, len(wanted), len(wanted & got))
+
+
+def test_sets_of_windows_equal_all_combinations():
+    draw = random.Random(4)
+    fields = "key", "at", "l", "r", "seek", "hold"
+    windows = []
+    for i in range(300):
+        at = draw.randrange(400)
+        windows.append((i << 4 | i % 5, at, max(0, at - draw.randrange(40)), at + draw.randrange(40), draw.random() < 0.5, draw.random() < 0.5))
+    kinds = pa.struct([(n, pa.bool_() if n in ("seek", "hold") else pa.int64()) for n in fields])
+    column = pa.array([[dict(zip(fields, w)) for w in windows]], pa.list_(kinds))
+    batch = pa.RecordBatch.from_arrays([pa.array([7], pa.int64()), column], ["doc", "w"])
+    got = [r for b in passages._window_sets([batch], 20, 3) for r in b.to_pylist()]
+
+    wanted = []
+    for three in itertools.combinations(sorted(windows, key=lambda w: w[0] & 15), 3):
+        low, high = max(w[2] for w in three), min(w[3] for w in three)
+        if len({w[0] & 15 for w in three}) == 3 and high - low >= 19 and all(low <= w[1] <= high for w in three):
+            places = [w[1] for w in three]
+            wanted.append((places[0], min(places), max(places), low, high, any(w[4] for w in three), any(w[5] for w in three)))
+    assert wanted and sorted(wanted) == sorted((r["at"], r["first"], r["last"], r["l"], r["r"], r["seek"], r["hold"]) for r in got)
+    assert len({r["set"] for r in got}) == len(got) and {r["hash"].bit_count() for r in got} == {3}
+
+
 def test_alike_parts_of_runs_that_are_not_alike():
     rng = np.random.default_rng(3)
     source = rng.integers(1, 1 << 31, 900).astype("u4")
