@@ -56,6 +56,50 @@ def scan_latest(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select(*CELL, "ts", "value", "position")
 
 
+def bulk_load(spark: SparkSession, root: str, regions: int = 16) -> DataFrame:
+    """All puts loaded at once into at most ``regions`` ranges of row keys: region, start_key, end_key, row_keys and puts.
+
+    A row key lies in one region, and a region of several row keys has at most twice the puts of an even split.
+    Each region is a folder of its own, its puts stored by row key, family and qualifier, newest first.
+    """
+    order = [*map(F.asc, CELL), F.desc("ts"), F.desc("seq")]
+    puts = number_rows(accepted(spark, root, quarantine=True).where("row_key IS NOT NULL"), order).checkpoint()
+    # Neighbouring small row keys become parts of at most a 32nd of an even split; there are a few thousand at most.
+    total = puts.count()
+    grain = max(total / regions / 64, 1)
+    keys = puts.groupBy("row_key").agg(F.min("position").alias("at"), F.count(F.lit(1)).alias("n"))
+    large = F.when(F.col("n") > grain, F.col("row_key"))
+    parts = keys.groupBy(F.floor((F.col("at") - 1) / grain), large).agg(F.min("at").alias("at"), F.min("row_key").alias("start"), F.sum("n").alias("n"))
+    starts = _region_starts([(r["start"], r["n"]) for r in parts.orderBy("at").collect()], regions)
+
+    region = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<string>"), lambda s: s <= F.col("row_key")))
+    folder = new_folder(spark, "cells_regions")
+    placed = puts.withColumn("region", region).drop("position").repartitionByRange("region", *order)
+    placed.sortWithinPartitions("region", *order).write.partitionBy("region").parquet(folder)
+    stored = spark.read.schema(placed.schema).parquet(folder).groupBy("region", "row_key").agg(F.count(F.lit(1)).alias("n"))
+    return stored.groupBy("region").agg(
+        F.min("row_key").alias("start_key"), F.max("row_key").alias("end_key"), F.count(F.lit(1)).alias("row_keys"), F.sum("n").alias("puts")
+    )
+
+
+def _region_starts(parts: list[tuple[str, int]], regions: int) -> list[str]:
+    """The first keys of at most ``regions`` runs of parts, filled up to the least bound that is enough.
+
+    Any two neighbouring runs exceed the bound together, so twice an even split is always enough.
+    """
+    even = sum(n for _, n in parts) / regions
+    for step in range(17):
+        starts, filled = [], 0
+        for start, n in parts:
+            if not starts or filled + n > even * (1 + step / 16):
+                starts.append(start)
+                filled = 0
+            filled += n
+        if len(starts) <= regions:
+            break
+    return starts
+
+
 def get_versions(
     spark: SparkSession,
     root: str,

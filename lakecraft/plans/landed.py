@@ -7,14 +7,17 @@ that still lie in a folder, ``lakecraft.plans.landing`` has the same jobs.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecraft.functions.text import trim_unicode
+from lakecraft.operators import tables
 from lakecraft.operators.transform import transform
 from lakecraft.plans import landing
 from lakecraft.sources import read_table
-from lakecraft.sources.delimited import AIRPORT_COLUMNS, PAIR_COLUMNS, PICKUP_COLUMNS, Columns, parse_delimited
+from lakecraft.sources.delimited import NULL_TOKEN, PAIR_COLUMNS, PICKUP_COLUMNS, ddl, parse_delimited, split_fields, typed_field
 from lakecraft.streaming.ingest import read_ingested, start_ingest
 from lakecraft.workspace import new_folder
 
@@ -25,27 +28,74 @@ def _lines(spark: SparkSession, root: str, prefix: str = "/") -> DataFrame:
     return read_table(spark, root, "file_lines").where(F.col("path").startswith(prefix))
 
 
-def _load(spark: SparkSession, root: str, prefix: str, columns: Columns) -> DataFrame:
-    """The typed rows of comma files with a header line, stored as a Parquet table."""
-    table = new_folder(spark, "landed_table")
-    parse_delimited(_lines(spark, root, prefix), columns, ",", True).write.parquet(table)
-    return spark.read.parquet(table)
+def _load(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The typed rows of one kind of landed files, as an external Parquet table named after kind and root.
+
+    A rerun drops and recreates the table over the same folder, so one copy remains; dropping the table leaves
+    its files.
+    """
+    prefix = f"/landing/{kind}/"
+    columns, sep, header = landing.KINDS[prefix]
+    name = f"landed_{kind}_{zlib.crc32(root.encode()):08x}"
+    folder = tables.table_location(spark, name) if spark.catalog.tableExists(name) else new_folder(spark, name)
+    tables.overwrite(parse_delimited(_lines(spark, root, prefix), columns, sep, header), folder)
+    tables.create_external_table(spark, name, ddl(columns), folder)
+    return spark.table(name)
 
 
 def airports_load(spark: SparkSession, root: str) -> DataFrame:
     """Landed airport files as a typed 18-column table."""
-    return _load(spark, root, "/landing/airports/", AIRPORT_COLUMNS)
+    return _load(spark, root, "airports")
 
 
 def pickups_load(spark: SparkSession, root: str) -> DataFrame:
     """Landed pickup files as a typed four-column table."""
-    return _load(spark, root, "/landing/pickups/", PICKUP_COLUMNS)
+    return _load(spark, root, "pickups")
 
 
 def file_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed delimited file: lines skipped, short, long, with bad values, and clean."""
-    out = new_folder(spark, "landed_validation")
-    return landing.validate_lines(_lines(spark, root), f"{out}/report", f"{out}/rejects")
+    """Per landed delimited file: lines skipped, short, long, with bad values, and clean.
+
+    The report and the rejected lines lie beside the tables loaded from the files.
+    """
+    out, lines = new_folder(spark, "landed"), _lines(spark, root)
+    report = landing.validate_lines(lines, f"{out}/report", f"{out}/rejects")
+    for prefix, (columns, sep, header) in landing.KINDS.items():
+        rows = parse_delimited(lines.where(F.col("path").startswith(prefix)), columns, sep, header)
+        rows.write.parquet(f"{out}/{prefix.split('/')[2]}")
+    return report
+
+
+def pickups_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    """Landed pickups ready for analysis: path, line_no and the four typed columns of every usable line.
+
+    Files that are copies of earlier ones are left out. Both time notations are read, white space around fields
+    is dropped and bases are in upper case. A line without four fields, a base, a real time or a readable zone is
+    set aside with its path and number. A rerun replaces the table.
+    """
+    name = f"clean_pickups_{zlib.crc32(root.encode()):08x}"
+    folder = tables.table_location(spark, name).rsplit("/", 1)[0] if spark.catalog.tableExists(name) else new_folder(spark, name)
+    copies = duplicate_files(spark, root).select("path")
+    lines = _lines(spark, root, "/landing/pickups/").where("line_no > 1").join(copies, "path", "left_anti")
+    fields = F.transform(split_fields(F.col("line"), ","), trim_unicode)
+    base, time, affiliated, zone = (F.get("f", i) for i in range(4))
+    american = F.regexp_replace(time, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$1-$2 $4:00")
+    exact = american.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    parsed = lines.withColumn("f", fields).select(
+        "path", "line_no", "line", F.size("f").alias("n"), zone.alias("zone"),
+        F.upper(base).alias("dispatching_base_num"),
+        F.when(exact, american.try_cast("timestamp_ntz")).alias("pickup_date"),
+        F.when(~affiliated.isin("", NULL_TOKEN), F.upper(affiliated)).alias("affiliated_base_num"),
+        typed_field(zone, "int").alias("locationid"),
+    )
+    known = F.col("locationid").isNotNull() | F.col("zone").isin("", "N/A", NULL_TOKEN)
+    usable = F.coalesce((F.col("n") == 4) & (F.col("dispatching_base_num") != "") & F.col("pickup_date").isNotNull() & known, F.lit(False))
+    columns = [("path", "string"), ("line_no", "bigint"), *PICKUP_COLUMNS]
+    clean = parsed.where(usable).select(*[F.col(c).cast(t) for c, t in columns])
+    tables.overwrite(clean, f"{folder}/rows")
+    tables.overwrite(parsed.where(~usable).select("path", "line_no", "line"), f"{folder}/set_aside")
+    tables.create_external_table(spark, name, ddl(columns), f"{folder}/rows")
+    return spark.table(name)
 
 
 def file_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -87,16 +137,19 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pickups_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Pickup files land in a watched folder in two parts; the stream stops between them and starts again."""
+    """Pickup files land in a watched folder one by one; the stream stops after half of them and starts again."""
     base = new_folder(spark, "stream_ingest")
     watched, table, checkpoint = f"{base}/watched", f"{base}/table", f"{base}/checkpoint"
     lines = _lines(spark, root, "/landing/pickups/")
-    for part in (0, 1):
-        arrived = lines.where(F.crc32(F.col("path").cast("binary")) % 2 == part)
-        files = arrived.repartition("path").sortWithinPartitions("path", "line_no").select("line", "path")
-        files.write.mode("append").partitionBy("path").option("lineSep", "\n").text(watched)
-        start_ingest(spark, watched, table, checkpoint, PICKUP_COLUMNS, files_per_batch=1000).awaitTermination()
-    return read_ingested(spark, table, PICKUP_COLUMNS)
+    paths = landing.files_in_landing_order(lines, "/")
+    half = (len(paths) + 1) // 2
+    for part in (paths[:half], paths[half:]):
+        for path in part:
+            file = lines.where(F.col("path") == path).select("line_no", "line").coalesce(1).sortWithinPartitions("line_no")
+            file.select("line").write.mode("append").option("lineSep", "\n").text(watched)
+        if part:
+            start_ingest(spark, watched, table, checkpoint, PICKUP_COLUMNS, files_per_batch=1000).awaitTermination()
+    return read_ingested(spark, table, PICKUP_COLUMNS) if paths else spark.createDataFrame([], ddl(PICKUP_COLUMNS))
 
 
 def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
@@ -265,3 +318,21 @@ ranked AS (
   SELECT path, strlen(content) AS bytes, first_value(path) OVER (PARTITION BY content ORDER BY landed_at, length(path), path) AS original_path FROM files)
 SELECT path, original_path, bytes FROM ranked WHERE path <> original_path
 """
+
+_BLANK = "[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+"
+
+PICKUPS_CLEAN_LOAD_SQL = f"""
+WITH f AS (
+  SELECT path, line_no, list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^{_BLANK}|{_BLANK}$', '', 'g')) AS f
+  FROM file_lines
+  WHERE path LIKE '/landing/pickups/%' AND line_no > 1 AND path NOT IN (SELECT path FROM ({DUPLICATE_FILES_SQL}))),
+t AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(f[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN TRY_CAST(f[2] AS TIMESTAMP)
+      WHEN regexp_full_match(f[2], '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') THEN try_strptime(f[2], '%m/%d/%Y %H:%M')
+    END AS pickup_date, {_int_field(4, 'INTEGER')} AS locationid
+  FROM f)
+SELECT path, line_no, upper(f[1]) AS dispatching_base_num, pickup_date,
+       CASE WHEN f[3] NOT IN ('', '\\N') THEN upper(f[3]) END AS affiliated_base_num, locationid
+FROM t WHERE len(f) = 4 AND f[1] <> '' AND pickup_date IS NOT NULL AND (locationid IS NOT NULL OR f[4] IN ('', 'N/A', '\\N'))
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakecraft.functions.text import trim_unicode
 from lakecraft.operators.history import version_history
 from lakecraft.operators.keyed import latest
-from lakecraft.plans.cells import TO_ROWS_SQL, to_rows
+from lakecraft.plans.cells import PUT_FROM_PROFILES_SQL, TO_ROWS_SQL, newest_cells, put_from_profiles, to_rows
 from lakecraft.sources import read_table
 from lakecraft.workspace import new_folder
 
@@ -50,6 +50,20 @@ def lookup_filter(
     return lookup_keys(spark, root, keys).where(F.col("age") == age)
 
 
+def migration_check(spark: SparkSession, root: str) -> DataFrame:
+    """Users who read differently in the wide-column copy of the profile table: both names and ages, and whether the copy has them.
+
+    A NULL gives no cell, so an older value stays visible in the copy. The copied cells are compared as read
+    back from their table.
+    """
+    value = {f: F.max(F.when(F.col("family") == f, F.col("value"))).alias(f"copied_{f}") for f in ("name", "age")}
+    copied = newest_cells(put_from_profiles(spark, root)).groupBy("row_key").agg(*value.values(), F.lit(True).alias("found"))
+    current = snapshot(writes(spark, root))
+    both = current.join(copied, F.col("id").cast("string").eqNullSafe(F.col("row_key")), "left").withColumn("in_copy", F.col("found").isNotNull())
+    same = F.col("in_copy") & F.col("name").eqNullSafe(F.col("copied_name")) & F.col("age").cast("string").eqNullSafe(F.col("copied_age"))
+    return both.where(~same).select("id", "name", "copied_name", "age", "copied_age", "in_copy")
+
+
 # Default instant of the time-travel read: the middle of the log's year.
 AS_OF = dt.datetime(2022, 7, 1)
 
@@ -123,3 +137,13 @@ SELECT 'cells', row_key, name,
        CASE WHEN regexp_full_match(trim(age, E' \\t\\n\\r'), '-?[0-9]+') THEN TRY_CAST(trim(age, E' \\t\\n\\r') AS INTEGER) END, email, phone, bio
 FROM ({TO_ROWS_SQL})
 """
+
+MIGRATION_CHECK_SQL = f"""
+WITH cells AS (
+  SELECT row_key, family, arg_max(value, (ts, seq)) AS value FROM ({PUT_FROM_PROFILES_SQL}) GROUP BY ALL),
+copied AS (
+  SELECT row_key, max(value) FILTER (family = 'name') AS copied_name, max(value) FILTER (family = 'age') AS copied_age FROM cells GROUP BY 1)
+SELECT id, name, copied_name, age, copied_age, row_key IS NOT NULL AS in_copy
+FROM ({SNAPSHOT_SQL}) s LEFT JOIN copied c ON CAST(s.id AS VARCHAR) = c.row_key
+WHERE row_key IS NULL OR name IS DISTINCT FROM copied_name OR CAST(age AS VARCHAR) IS DISTINCT FROM copied_age
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakecraft.operators import tables
 from lakecraft.operators.sampling import POSITION, sample_n, with_position
-from lakecraft.plans import landing
+from lakecraft.plans import cells, landed, landing
 from lakecraft.plans.airports import audit_partitions
 from lakecraft.sources.delimited import typed_field
 from lakecraft.sources.formats import read_text_table, write_text_table
@@ -94,3 +94,56 @@ def test_partition_audit_sees_what_the_table_misses(spark, scratch):
     got = {(r.type, r.iso_country): (r.rows_counted, r.lines_on_disk, r.match) for r in audit_partitions(spark, "audited", scratch).collect()}
     spark.sql("DROP TABLE audited")
     assert got == {("a", "X"): (2, 2, True), ("a", "Y"): (2, 1, False), ("b", "X"): (None, 1, False)}
+
+
+def _land(spark, root, files):
+    """A table of lines for ``files``: path -> lines, landed in that order."""
+    rows = [(path, n, line, f"2024-01-01 00:00:{i:02}") for i, (path, lines) in enumerate(files.items()) for n, line in enumerate(lines, 1)]
+    table = spark.createDataFrame(rows, "path string, line_no long, line string, landed_at string")
+    table.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")).withColumn("replication", F.lit(1)).write.parquet(f"{root}/file_lines.parquet")
+
+
+def test_reloads_leave_one_copy_and_a_dropped_table_leaves_its_files(spark, scratch):
+    _land(spark, scratch, {"/landing/pickups/a.csv": ["head", "B1,2015-01-01 00:00:00,,7", "B2,,,"]})
+    before = {t.name for t in spark.catalog.listTables()}
+    for load in (landed.pickups_load, landed.pickups_clean_load):
+        counts = [load(spark, scratch).count() for _ in range(2)]
+        (name,) = {t.name for t in spark.catalog.listTables()} - before
+        folder = tables.table_location(spark, name)
+        spark.sql(f"DROP TABLE {name}")
+        assert counts == [spark.read.parquet(folder).count()] * 2
+
+
+def test_clean_pickups(spark, scratch):
+    good = ["b1,2015-01-01 00:00:00,b2,7", " B1\u00a0,02/03/2015 04:05, \\N ,N/A\r", "B1,2015-01-01 00:00:00,,"]
+    bad = ["", "B1,2015-01-01 00:00:00,B2", ",2015-01-01 00:00:00,,1", "B1,2015-02-30 00:00:00,,1", "B1,2015-01-01 00:00:00,,x", "B1,2015-01-01 00:00:00,,99999999999"]
+    lines = ["head", *good, *bad]
+    _land(spark, scratch, {"/landing/pickups/a.csv": lines, "/landing/pickups/copy.csv": lines})
+    rows = landed.pickups_clean_load(spark, scratch).orderBy("line_no").collect()
+    assert [(r.path, r.line_no, r.dispatching_base_num, str(r.pickup_date), r.affiliated_base_num, r.locationid) for r in rows] == [
+        ("/landing/pickups/a.csv", 2, "B1", "2015-01-01 00:00:00", "B2", 7),
+        ("/landing/pickups/a.csv", 3, "B1", "2015-02-03 04:05:00", None, None),
+        ("/landing/pickups/a.csv", 4, "B1", "2015-01-01 00:00:00", None, None),
+    ]
+
+
+@pytest.mark.parametrize("hot", [0, 3000])
+def test_cells_loaded_in_regions(spark, scratch, hot):
+    puts = spark.range(5000).selectExpr("cast(id * 7919 % 1700 AS string) AS row_key", "if(id % 50 = 0, 'Name', 'name') AS family", "'' AS qualifier", "id AS ts", "id AS seq", "'v' AS value")
+    puts = puts.union(puts.where(f"ts < {hot}").withColumn("row_key", F.lit("5")))
+    puts.write.parquet(f"{scratch}/cell_puts.parquet")
+    counts = {r.row_key: r["count"] for r in puts.where("family = 'name'").groupBy("row_key").count().collect()}
+    regions = cells.bulk_load(spark, scratch).orderBy("region").collect()
+    assert [r.region for r in regions] == list(range(1, len(regions) + 1)) and 8 <= len(regions) <= 16
+    assert all(a.end_key < b.start_key for a, b in zip(regions, regions[1:]))
+    for r in regions:
+        held = {k: n for k, n in counts.items() if r.start_key <= k <= r.end_key}
+        assert (r.row_keys, r.puts) == (len(held), sum(held.values()))
+        assert r.row_keys == 1 or r.puts <= 2 * sum(counts.values()) / 16
+    assert sum(r.puts for r in regions) == sum(counts.values())
+
+
+def test_no_cells_no_regions(spark, scratch):
+    empty = "row_key string, family string, qualifier string, ts long, seq long, value string"
+    spark.createDataFrame([], empty).write.parquet(f"{scratch}/cell_puts.parquet")
+    assert cells.bulk_load(spark, scratch).count() == 0

@@ -54,6 +54,8 @@ CASES = [
     (lines.scan_raw_lines, lines.SCAN_RAW_LINES_SQL),
     (streams.pickups_stream_base_counts, streams.BASE_COUNTS_SQL),
     (streams.profiles_stream_upsert, profiles.SNAPSHOT_SQL),
+    (profiles.migration_check, profiles.MIGRATION_CHECK_SQL),
+    (landed.pickups_clean_load, landed.PICKUPS_CLEAN_LOAD_SQL),
     (profiles.users_unified, profiles.USERS_UNIFIED_SQL),
     (airports.apply_corrections, airports.APPLY_CORRECTIONS_SQL),
     (airports.partition_recover, airports.PARTITION_RECOVER_SQL),
