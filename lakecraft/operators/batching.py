@@ -41,12 +41,14 @@ def batch_plan(
         group,
         "n",
         "_c",
-        F.explode(F.sequence(F.col("_c") * chunk + 1, (F.col("_c") + 1) * chunk)).alias("batch_no"),
+        # No group has more batches than items.
+        F.explode(F.sequence(F.col("_c") * chunk + 1, F.least((F.col("_c") + 1) * chunk, "n"))).alias("batch_no"),
     ).withColumn("_size", uniform_int(seed, lo, hi, F.col(group), F.col("batch_no")))
     in_chunk = Window.partitionBy(group, "_c").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
     batches = batches.withColumn("_end_in_chunk", F.sum("_size").over(in_chunk))
     offsets = _chunk_offsets(batches.groupBy(group, "_c").agg(F.sum("_size").alias("_total")), group, chunk)
-    placed = batches.join(
+    # Spark takes the batches for as few as the groups they are made from, and would broadcast them without the hint.
+    placed = batches.hint("merge").join(
         offsets, (F.col(group).eqNullSafe(F.col("_g"))) & (F.col("_c") == F.col("_oc"))
     ).withColumn("_end", F.col("_offset") + F.col("_end_in_chunk"))
     placed = placed.withColumn("start", F.col("_end") - F.col("_size") + 1).where(F.col("start") <= F.col("n"))

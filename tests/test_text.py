@@ -113,3 +113,17 @@ def test_batch_plan_offsets_across_chunks_and_super_chunks(spark):
         assert sum(r.n_items for r in mine) == n and all(1 <= r.n_items <= 5 for r in mine)
     # Batch sizes depend only on the seed, the group and the batch number, not on chunking.
     assert sorted(batch_plan(counts, "src", seed=4, chunk=4096).collect()) == plan
+
+
+def test_batches_are_never_broadcast(spark):
+    lines = spark.range(40_000).selectExpr("concat('file-', id % 40) AS src", "id AS line_no", "'x' AS line")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.maxBroadcastTableSize": "4m"}
+    for name, size in limits.items():
+        spark.conf.set(name, size)
+    try:
+        batches, counts = random_batches(lines, "src", ["line_no"], F.col("line"), seed=3)
+        totals = control_totals(batches, counts, "src").collect()
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    assert len(totals) == 40 and all(r["lines_in"] == r["lines_batched"] == 1000 for r in totals)
