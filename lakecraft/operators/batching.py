@@ -110,7 +110,7 @@ def random_batches(
         "n_items",
         F.explode(F.sequence(F.col("start"), F.col("start") + F.col("n_items") - 1)).alias("_p"),
     )
-    filled = slots.join(
+    filled = slots.hint("merge").join(
         positioned, F.col("_g").eqNullSafe(F.col(group)) & (F.col("_p") == F.col("_pos"))
     )
     gathered = filled.groupBy("_g", "batch_no", "n_items").agg(
