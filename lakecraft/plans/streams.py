@@ -20,8 +20,12 @@ from lakecraft.streaming.versions import read_versions, start_versions
 from lakecraft.workspace import new_folder
 
 
+# Every micro-batch opens and commits the whole state, so a batch holds as many files as give it enough work.
+BATCH_BYTES = 1 << 30
+
+
 def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """The Parquet table ``name`` under ``root`` read as a stream, one file per micro-batch.
+    """The Parquet table ``name`` under ``root`` read as a stream, about ``BATCH_BYTES`` per micro-batch.
 
     The table may be a folder of part files or a single file; a stream
     source must be a folder, so a single file is selected inside ``root``
@@ -29,7 +33,7 @@ def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     files = spark.read.parquet(path).inputFiles()
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
