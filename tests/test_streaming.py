@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import shutil
 
-from lakecraft.plans import profiles
+from lakecraft.plans import profiles, streams
 from lakecraft.sources.delimited import PICKUP_COLUMNS
 from lakecraft.streaming.dedup import start_dedup
 from lakecraft.streaming.ingest import read_ingested, start_ingest
@@ -111,3 +111,14 @@ def test_cells_keep_their_newest_versions_across_restarts(spark, scratch):
         start_versions(_land(spark, scratch, i, puts[i::3], schema), {"name": 3, "age": 1}, f"{scratch}/sink", f"{scratch}/cp").awaitTermination()
     got = sorted((r["family"], r["version"], r["ts"], r["seq"], r["value"]) for r in read_versions(spark, f"{scratch}/sink").collect())
     assert got == [("age", 1, 4, 20, "1"), ("name", 1, 9, 1, "v1"), ("name", 2, 8, 6, "v6"), ("name", 3, 7, 4, "v4")]
+
+
+def test_small_files_of_a_table_share_a_micro_batch(spark, scratch, monkeypatch):
+    rows = spark.range(0, 40, numPartitions=5)
+    rows.write.parquet(f"{scratch}/t.parquet")
+    for size, batches in (streams.BATCH_BYTES, 1), (1, 5):
+        monkeypatch.setattr(streams, "BATCH_BYTES", size)
+        out = f"{scratch}/{batches}"
+        start_counts(streams.table_stream(spark, scratch, "t", rows.schema), ["id"], f"{out}/sink", f"{out}/cp").awaitTermination()
+        assert len([d for d in os.listdir(f"{out}/sink") if d.startswith("batch_id=")]) == batches
+        assert sorted(map(tuple, current_state(spark, f"{out}/sink", ["id"], ["n"]).collect())) == [(i, 1) for i in range(40)]
