@@ -1,6 +1,6 @@
 """Streaming jobs over the lake's tables, each run to completion and then read.
 
-The tables are read as file streams (one micro-batch per file, any size
+The tables are read as file streams (micro-batches of many files, any size
 works) with checkpointed state; the final result is read from the sink.
 """
 
