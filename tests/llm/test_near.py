@@ -164,6 +164,16 @@ def test_recall_of_edited_passages_behind_a_weaker_version(spark):
         assert len(wanted) > 20 and len(wanted & got) >= 0.9 * len(wanted), (low, len(wanted), len(wanted & got))
 
 
+def test_copies_edited_in_different_places_are_not_listed_by_pairs(spark):
+    words, rows = _made_up_words(random.Random(5), 300), []
+    for i in range(25):
+        edited = list(words)
+        edited[10 + 11 * i] = "zzzz"
+        rows.append((i, " ".join(edited)))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(1, 25)) and len(found) <= 2 * 24
+
+
 def test_sets_of_windows_equal_all_combinations():
     draw = random.Random(4)
     fields = "key", "at", "l", "r", "seek", "hold"
