@@ -9,7 +9,7 @@ resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,13 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 
-def run_updates(updates: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Start a stream of changed rows, each micro-batch in a folder of its own."""
+def run_updates(
+    updates: DataFrame, sink: str, checkpoint: str, available_now: bool, merge: Callable[[DataFrame, int], DataFrame] | None = None
+) -> StreamingQuery:
+    """Start a stream of changed rows, each micro-batch in a folder of its own, as ``merge(batch, batch_id)`` if given."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        changed = merge(batch, batch_id) if merge else batch
+        changed.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -67,6 +70,11 @@ def current_state(
         if schema is None:
             raise
         return spark.createDataFrame([], schema).select(*key, *values)
+    return newest_changes(changes, key, values)
+
+
+def newest_changes(changes: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The row of the last micro-batch per key."""
     winner = F.max_by(F.struct(*values), F.col("batch_id"))
     return changes.groupBy(*key).agg(winner.alias("_w")).select(*key, *[F.col(f"_w.{v}").alias(v) for v in values])
 

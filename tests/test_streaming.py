@@ -113,6 +113,15 @@ def test_cells_keep_their_newest_versions_across_restarts(spark, scratch):
     assert got == [("age", 1, 4, 20, "1"), ("name", 1, 9, 1, "v1"), ("name", 2, 8, 6, "v6"), ("name", 3, 7, 4, "v4")]
 
 
+def test_versions_are_merged_with_the_stored_ones_of_changed_cells(spark, scratch):
+    schema = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, seq BIGINT, value STRING"
+    for i, puts in enumerate(([("a", "name", "", 5, 1, "x"), ("b", "name", "", 5, 2, "y")], [("a", "name", "", 4, 3, "z")])):
+        query = start_versions(_land(spark, scratch, i, puts, schema), {"name": 2}, f"{scratch}/sink", f"{scratch}/cp")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []  # nothing is kept in the executors' memory
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/sink/batch_id=1").collect()] == [("a", "name", "", [5, 4], [1, 3], ["x", "z"])]
+
+
 def test_small_files_of_a_table_share_a_micro_batch(spark, scratch, monkeypatch):
     rows = spark.range(0, 40, numPartitions=5)
     rows.write.parquet(f"{scratch}/t.parquet")
