@@ -137,17 +137,15 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pickups_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Pickup files land in a watched folder one by one; the stream stops after half of them and starts again."""
+    """Pickup files land in a watched folder in landing order; the stream stops after half of them and starts again."""
     base = new_folder(spark, "stream_ingest")
     watched, table, checkpoint = f"{base}/watched", f"{base}/table", f"{base}/checkpoint"
     lines = _lines(spark, root, "/landing/pickups/")
     paths = landing.files_in_landing_order(lines, "/")
     half = (len(paths) + 1) // 2
-    for part in (paths[:half], paths[half:]):
-        for path in part:
-            file = lines.where(F.col("path") == path).select("line_no", "line").coalesce(1).sortWithinPartitions("line_no")
-            file.select("line").write.mode("append").option("lineSep", "\n").text(watched)
+    for part in (range(half), range(half, len(paths))):
         if part:
+            landing.land_files(lines, [(i, paths[i]) for i in part], watched)
             start_ingest(spark, watched, table, checkpoint, PICKUP_COLUMNS, files_per_batch=1000).awaitTermination()
     return read_ingested(spark, table, PICKUP_COLUMNS) if paths else spark.createDataFrame([], ddl(PICKUP_COLUMNS))
 

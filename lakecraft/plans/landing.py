@@ -216,6 +216,13 @@ def append_lines(lines: DataFrame, dataset: str) -> None:
     lines.orderBy("path", "line_no").select("line").write.mode("append").option("lineSep", "\n").text(dataset)
 
 
+def land_files(lines: DataFrame, files: Sequence[tuple[int, str]], folder: str) -> None:
+    """Write the given (place, path) files of a line table to ``folder`` in one pass, each as one file in a folder of its own."""
+    places = F.broadcast(lines.sparkSession.createDataFrame(list(files), "file long, path string"))
+    landed = lines.join(places, "path").select("file", "line_no", "line").repartition("file").sortWithinPartitions("file", "line_no")
+    landed.select("file", "line").write.mode("append").option("lineSep", "\n").partitionBy("file").text(folder)
+
+
 def read_pairs(spark: SparkSession, dataset: str) -> DataFrame:
     """The pair dataset under its declared schema (every line a row, '|' separated)."""
     return parse_delimited(read_lines(spark, dataset), PAIR_COLUMNS, "|", False)

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,11 @@ def test_no_cells_no_regions(spark, scratch):
     empty = "row_key string, family string, qualifier string, ts long, seq long, value string"
     spark.createDataFrame([], empty).write.parquet(f"{scratch}/cell_puts.parquet")
     assert cells.bulk_load(spark, scratch).count() == 0
+
+
+def test_files_land_in_one_pass_with_their_lines_in_order(spark, scratch):
+    rows = [(f"/in/{i}.csv", n, f"{i}:{n}") for i in range(6) for n in range(1, 30)]
+    lines = spark.createDataFrame(rows[::-1], "path string, line_no long, line string")
+    landing.land_files(lines, [(i, f"/in/{i}.csv") for i in range(1, 5)], f"{scratch}/watched")
+    files = {str(f.parent.name): f.read_text().split() for f in Path(scratch).glob("watched/*/*.txt")}
+    assert files == {f"file={i}": [f"{i}:{n}" for n in range(1, 30)] for i in range(1, 5)}
