@@ -1,9 +1,9 @@
 """Keyed running state over streams: newest write per key, running counts.
 
-The aggregates run in update mode, so each micro-batch emits only the keys
-it changed; ``foreachBatch`` stores those changes under ``batch_id=<n>``
-with overwrite (a replayed batch replaces itself). The current state is
-the newest change per key. State lives in the checkpoint, so a restart
+Each micro-batch emits only the keys it changed; ``foreachBatch`` stores
+those changes under ``batch_id=<n>`` with overwrite (a replayed batch
+replaces itself). The current state is the newest change per key. Counts
+live in the checkpoint and newest writes in the stored changes, so a restart
 resumes where the last committed batch ended.
 """
 
@@ -44,10 +44,25 @@ def start_latest(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep, per key, the write with the greatest ``order``; a late older write loses."""
-    winner = F.max_by(F.struct(*values), F.struct(*order))
-    updates = stream.groupBy(*key).agg(winner.alias("_w")).select(*key, *[F.col(f"_w.{v}").alias(v) for v in values])
-    return run_updates(updates, sink, checkpoint, available_now)
+    """Keep, per key, the write with the greatest ``order``; a late older write loses.
+
+    Between micro-batches the newest writes are kept in ``sink`` alone, not in the executors' memory: each
+    micro-batch is merged with those that the ones before it stored, so it should hold enough writes to be worth that read.
+    """
+    kept = list(dict.fromkeys([*values, *order]))
+    writes = stream.select(*key, *kept)
+
+    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
+        rows = batch.withColumn("_new", F.lit(True))
+        if batch_id:
+            # A micro-batch that runs again must not see what it stored the first time.
+            stored = batch.sparkSession.read.schema(writes.schema.add("batch_id", "long")).parquet(sink).where(F.col("batch_id") < batch_id)
+            rows = rows.union(stored.drop("batch_id").withColumn("_new", F.lit(False)))
+        winner = F.max_by(F.struct(*kept), F.struct(*order))
+        newest = rows.groupBy(*key).agg(winner.alias("_w"), F.max("_new").alias("_changed")).where("_changed")
+        return newest.select(*key, *[F.col(f"_w.{c}").alias(c) for c in kept])
+
+    return run_updates(writes, sink, checkpoint, available_now, merge)
 
 
 def start_counts(stream: DataFrame, key: Sequence[str], sink: str, checkpoint: str, name: str = "n", available_now: bool = True) -> StreamingQuery:

@@ -39,6 +39,16 @@ def test_keyed_state_resumes_after_restart(spark, scratch):
     assert {r.id: r.name for r in got}[1] == "a2"
 
 
+def test_newest_writes_are_merged_with_the_stored_ones_of_changed_keys(spark, scratch):
+    schema = "id BIGINT, name STRING, ts BIGINT"
+    for i, rows in enumerate(([(1, "a", 5), (None, "b", 5), (2, "c", 5)], [(1, "late", 4), (None, "d", 6)])):
+        query = start_latest(_land(spark, scratch, i, rows, schema), ["id"], ["ts"], ["name"], f"{scratch}/sink", f"{scratch}/cp")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []  # nothing is kept in the executors' memory
+    assert {(r.id, r.name) for r in spark.read.parquet(f"{scratch}/sink/batch_id=1").collect()} == {(1, "a"), (None, "d")}
+    assert {tuple(r) for r in current_state(spark, f"{scratch}/sink", ["id"], ["name"]).collect()} == {(1, "a"), (None, "d"), (2, "c")}
+
+
 def test_counts_resume_after_restart(spark, scratch):
     t = dt.datetime(2022, 1, 1)
     _drop(spark, scratch, "f1", [(i, i % 2, "x", 1, t) for i in range(5)])
