@@ -9,6 +9,9 @@ never deleted here: they can go once no running query reads them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,18 @@ def partition_files(spark: SparkSession, table: str, partition: str) -> DataFram
     return files.groupBy(partition).agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, files: int = 8) -> Iterator[None]:
+    """Within it, tasks that write up to ``files`` partitions keep a file open for each instead of sorting all their rows in memory."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, files)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def _folder(partition: str, value: str) -> str:
     """The folder of a partition value; Spark writes these characters as their codes."""
     return f"{partition}=" + "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
@@ -57,7 +72,9 @@ def compact_partitions(spark: SparkSession, table: str, partition: str, target_b
         # All rows of one share go to one task, so a partition gets at most one file for each.
         share = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in source.columns]), F.col("_files"))
         folder = new_folder(spark, "compacted")
-        rows.withColumn("_share", share).repartition(partition, "_share").drop("_files", "_share").write.partitionBy(partition).parquet(folder)
+        dealt = rows.withColumn("_share", share).repartition(partition, "_share").drop("_files", "_share")
+        with unsorted_writes(spark):
+            dealt.write.partitionBy(partition).parquet(folder)
         written = spark.read.schema(source.schema).parquet(folder)
         old, new = _digests(rows.select(*source.columns), partition), _digests(written.select(*source.columns), partition)
         differing = old.join(new.withColumnsRenamed({"n": "_n", "digest": "_digest"}), partition, "full").where(~(F.col("n").eqNullSafe(F.col("_n")) & F.col("digest").eqNullSafe(F.col("_digest"))))

@@ -125,3 +125,13 @@ def test_a_failed_check_leaves_the_old_files_in_use(spark, scratch, monkeypatch)
         compaction.compact_partitions(spark, table, "day")
     in_use = {r[0] for r in spark.table(table).select("_metadata.file_path").distinct().collect()}
     assert len(in_use) == 8 and Counter(map(tuple, spark.table(table).collect())) == rows
+
+
+def test_partitions_are_written_without_sorting_all_rows(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with compaction.unsorted_writes(spark):
+        assert int(spark.conf.get(setting)) > 1
+        spark.range(100).selectExpr("id", "id % 3 AS day").repartition("day").write.partitionBy("day").parquet(f"{scratch}/unsorted")
+    assert spark.conf.get(setting) == before
+    assert spark.read.parquet(f"{scratch}/unsorted").groupBy("day").count().count() == 3
