@@ -161,3 +161,13 @@ def test_insert_values_appends_typed_rows(spark, scratch):
     with pytest.raises(Exception):
         insert_values(spark, name, [("x" * 21, 0.0, 0.0)])
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_storage_experiment_digests_its_input_once(spark, scratch, monkeypatch):
+    from lakecraft.plans import pickups
+
+    seen, digest = [], pickups.fingerprint
+    monkeypatch.setattr(pickups, "fingerprint", lambda df: seen.append(df) or digest(df))
+    rows = spark.createDataFrame([("B1", None, None, 5), ("B2", None, "B1", None)], pickups.REFERENCE_SCHEMA)
+    report = pickups.format_experiment(spark, rows, ("parquet_none", "orc_none"), f"{scratch}/formats").collect()
+    assert [r["count_rows"] for r in report] == [2, 2] and len(seen) == 3
