@@ -33,7 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the passages that an earlier document has; every document stays, with what is left of its text."""
-    rows = _numbered(docs)
+    # The texts are read several times, and compressed files take less disk than a checkpoint.
+    folder = new_folder(spark, "numbered")
+    row = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    docs.sort("doc_id").withColumn("_row", row).write.option("compression", "zstd").parquet(folder)
+    rows = spark.read.parquet(folder)
     return _measured(remove_passages(rows, repeated_passages(rows, key="_row"), key="_row").select(docs.columns), F.col("text"))
 
 

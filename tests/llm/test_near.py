@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from lakecraft.llm import fingerprints, passages
 from lakecraft.llm.components import components
 from lakecraft.llm.exact_search import top_k
 from lakecraft.llm.sharding import difference, shard_by_bytes
+from lakecraft.llm.texts import forget
 from lakecraft.llm.vector_graphs import near_vectors
 
 
@@ -95,6 +97,17 @@ def test_compact_windows_equal_the_definition():
     assert set(cover) == set(runs)
 
 
+def test_hashing_ever_new_words_takes_bounded_memory():
+    forget()
+    tracemalloc.start()
+    for part in range(10):
+        passages.shingle_hashes([" ".join(f"{part}x{i}" for i in range(50_000))])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    forget()
+    assert most < 40 << 20
+
+
 def test_repeated_passages(spark, odd_docs):
     draw = random.Random(8)
     shared, other = _made_up_words(draw, 70), _made_up_words(draw, 60)
