@@ -106,6 +106,29 @@ def test_text_and_sequencefile_round_trip(spark, scratch):
     assert sorted(formats.read_sequence_file(spark, f"{scratch}/seq", df.schema).collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_sequencefile_is_written_in_one_job_and_without_python_workers(spark, scratch):
+    df = spark.createDataFrame(ROWS, SCHEMA).repartition(2)
+    df.write.parquet(f"{scratch}/rows")
+    rows, group = spark.read.parquet(f"{scratch}/rows"), f"write {scratch}"
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        formats.write_sequence_file(rows, f"{scratch}/seq")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    back = formats.read_sequence_file(spark, f"{scratch}/seq", df.schema)
+    assert "PythonRDD" not in back._jdf.queryExecution().toRdd().toDebugString()
+    # Any reader of SequenceFiles finds an empty key and the row's text.
+    records = dict.fromkeys(spark.sparkContext.sequenceFile(f"{scratch}/seq").collect())
+    assert (None, "\x01".join(["\\N", "-5", "1999-12-31 23:59:59.999999"])) in records and len(records) == len(ROWS)
+
+
+def test_sequencefile_of_an_empty_table(spark, scratch):
+    df = spark.createDataFrame([], SCHEMA)
+    formats.write_sequence_file(df, f"{scratch}/seq")
+    assert formats.read_sequence_file(spark, f"{scratch}/seq", df.schema).collect() == []
+
+
 @pytest.mark.parametrize("bad", ["a\x01b", "line\nbreak", "cr\r"])
 def test_text_refuses_separator_and_line_breaks(spark, scratch, bad):
     df = spark.createDataFrame([(bad, 1, None)], SCHEMA)
