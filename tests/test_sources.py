@@ -123,6 +123,18 @@ def test_sequencefile_is_written_in_one_job_and_without_python_workers(spark, sc
     assert (None, "\x01".join(["\\N", "-5", "1999-12-31 23:59:59.999999"])) in records and len(records) == len(ROWS)
 
 
+def test_only_texts_are_searched_for_what_a_record_cannot_hold(spark):
+    texts = ["\\N", "\\\\N", "\\", "\\n", "x\\N", "N", "", None]
+    df = spark.createDataFrame([(t, 1, None) for t in texts], SCHEMA)
+    lines = df.select(formats.to_text_line(df).alias("line"))
+    assert [r.line.split("\x01")[0] for r in lines.collect()] == ["\\\\N", "\\\\\\N", "\\", "\\n", "x\\N", "N", "", "\\N"]
+    assert [r.s for r in lines.select(*formats.from_text_line(F.col("line"), df.schema)).collect()] == texts
+    plain = df.select(formats.to_text_line(df, ["n", "t"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plain and "Contains" not in plain
+    with pytest.raises(Exception, match="separator or a line break"):  # a minus sign, when it separates fields
+        df.withColumn("n", -F.col("n")).select(formats.to_text_line(df, ["n"], sep="-")).collect()
+
+
 def test_sequencefile_of_an_empty_table(spark, scratch):
     df = spark.createDataFrame([], SCHEMA)
     formats.write_sequence_file(df, f"{scratch}/seq")
