@@ -167,6 +167,9 @@ def test_avro_container_round_trip(spark, scratch):
     assert files and formats.avro_header_ok([f"{scratch}/avro/{f}" for f in files])
     back = formats.read_avro(spark, f"{scratch}/avro", df.schema, report)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    assert "PythonRDD" not in back._jdf.queryExecution().toRdd().toDebugString()
+    report = formats.write_avro(df.limit(0), f"{scratch}/empty")
+    assert formats.read_avro(spark, f"{scratch}/empty", df.schema, report).collect() == []
 
 
 def test_overwrite_refuses_its_own_input(spark, scratch):
